@@ -31,17 +31,21 @@ def _std(c: str):
 
 
 def batch_stats(readings: DataFrame, keys: list[str] = BATCH_KEY,
-                channels: list[str] = MEASURED, keep_non_positive: bool = False) -> DataFrame:
+                channels: list[str] = MEASURED, keep_non_positive: bool = False,
+                with_total_spread: bool = False) -> DataFrame:
     """Means, sample spreads, counts and standard uncertainties per batch.
 
     ``u_X = X_std / sqrt(n)``; ``total_mean`` is the sum of the channel means and
     ``u_total`` the root sum of squares of the channel uncertainties (ambient
     excluded).  Batches whose ``total_mean`` is not positive are dropped unless
-    ``keep_non_positive``.
+    ``keep_non_positive``.  ``with_total_spread`` adds ``total_std``, the sample
+    spread of the row-level total, in the same aggregate.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(c).alias(f"{c}_mean") for c in channels]
     aggs += [_std(c).alias(f"{c}_std") for c in channels]
+    if with_total_spread:
+        aggs.append(_std("total").alias("total_std"))
     out = _keyed(readings, keys).groupBy(*keys).agg(*aggs)
     out = out.withColumn("total_mean", sum(F.col(f"{c}_mean") for c in CHANNELS))
     if not keep_non_positive:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chromalog.operators.quantiles import _on, order_statistics
+from chromalog.operators.quantiles import order_statistics
 
 
 def split_hash(unit: list[str], seed: int) -> F.Column:
@@ -27,9 +27,9 @@ def stratified_split(df: DataFrame, stratum: str, unit: list[str], test_share: f
     k = F.floor(F.lit(float(test_share)) * F.col("_n") + F.lit(0.5))
     wanted = counts.select(stratum, F.lit(0).alias("_i"), (k - 1).alias("_rank"), k.alias("_k"))
     cut = order_statistics(hashed, "_h", wanted.select(stratum, "_i", "_rank"), [stratum])
-    cut = cut.select(stratum, F.col("_v").alias("_cut"))
-    joined = hashed.join(cut, _on(hashed, cut, [stratum]), "left")
-    joined = joined.select(*[hashed[c] for c in hashed.columns], "_cut")
+    cut = cut.select(F.col(stratum).alias("_stratum"), F.col("_v").alias("_cut"))
+    joined = hashed.join(cut, hashed[stratum].eqNullSafe(cut["_stratum"]), "left")
+    joined = joined.select(*hashed.columns, "_cut")
     is_test = F.coalesce(F.col("_h") <= F.col("_cut"), F.lit(False))
     return joined.withColumn(column, F.when(is_test, "test").otherwise("train")).drop("_h", "_cut")
 
