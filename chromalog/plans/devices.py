@@ -140,11 +140,11 @@ SELECT frame_id, device_id, received_at, ambient, R, G, B, R + G + B AS total, r
 FRAME_HEALTH_BY_DEVICE_SQL = f"""
 WITH f AS ({DECODE_READING_FRAMES_SQL})
 SELECT device_id, CAST(received_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS frames,
-  CAST(count_if(reason IS NULL) AS BIGINT) AS good,
+  CAST(sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS good,
   CAST(sum(CASE WHEN reason = 'bad_length' THEN 1 ELSE 0 END) AS BIGINT) AS bad_length,
   CAST(sum(CASE WHEN reason = 'bad_terminator' THEN 1 ELSE 0 END) AS BIGINT) AS bad_terminator,
   CAST(sum(CASE WHEN reason = 'non_finite' THEN 1 ELSE 0 END) AS BIGINT) AS non_finite,
-  (count(*) - count_if(reason IS NULL)) / count(*) AS reject_share
+  (count(*) - sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END)) / count(*) AS reject_share
 FROM f GROUP BY ALL"""
 
 _CHECK = f"""

@@ -93,3 +93,9 @@ SELECT device_id, date_trunc('hour', first_event_time) AS hour,
   CAST(count(*) AS BIGINT) AS measurements, CAST(sum(n) AS BIGINT) AS readings,
   avg(total_mean) AS mean_total
 FROM stats GROUP BY ALL"""
+
+DISTINCT_LIVE_READINGS_SQL = """
+SELECT device_id, measurement_id, sample_index, event_time, arrival_time, current_uA, ambient,
+  R, G, B
+FROM (SELECT *, row_number() OVER (PARTITION BY measurement_id, sample_index) AS k
+      FROM live_readings) WHERE k = 1"""

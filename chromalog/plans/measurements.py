@@ -524,9 +524,9 @@ FROM readings GROUP BY target_id, distance_mm, current_uA"""
 
 SATURATION_REPORT_SQL = sl.READINGS_CTE_SQL + """
 SELECT target_id, distance_mm, current_uA, CAST(count(*) AS BIGINT) AS rows,
-  CAST(count_if(ambient + R >= 16382.5 OR ambient + G >= 16382.5 OR ambient + B >= 16382.5)
+  CAST(sum(CASE WHEN ambient + R >= 16382.5 OR ambient + G >= 16382.5 OR ambient + B >= 16382.5 THEN 1 ELSE 0 END)
     AS BIGINT) AS saturated,
-  count_if(ambient + R >= 16382.5 OR ambient + G >= 16382.5 OR ambient + B >= 16382.5)
+  sum(CASE WHEN ambient + R >= 16382.5 OR ambient + G >= 16382.5 OR ambient + B >= 16382.5 THEN 1 ELSE 0 END)
     / count(*) AS share
 FROM readings GROUP BY target_id, distance_mm, current_uA"""
 
@@ -540,12 +540,12 @@ FROM readings WHERE event_time IS NOT NULL AND session_id IS NOT NULL GROUP BY A
 CAPTURE_QUALITY_REPORT_SQL = _WITH_BATCHES + """,
 s AS (
   SELECT session_id, sum(copies) AS raw_rows, sum(copies) - count(*) AS repeated_rows,
-    count_if(reason IS NULL) AS accepted, count_if(reason = 'header') AS rejected_header,
-    count_if(reason = 'missing_label') AS rejected_label,
-    count_if(reason = 'missing_value') AS rejected_value,
-    count_if(reason = 'non_physical') AS rejected_physical
+    sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) AS accepted, sum(CASE WHEN reason = 'header' THEN 1 ELSE 0 END) AS rejected_header,
+    sum(CASE WHEN reason = 'missing_label' THEN 1 ELSE 0 END) AS rejected_label,
+    sum(CASE WHEN reason = 'missing_value' THEN 1 ELSE 0 END) AS rejected_value,
+    sum(CASE WHEN reason = 'non_physical' THEN 1 ELSE 0 END) AS rejected_physical
   FROM log_parsed GROUP BY session_id),
-bs AS (SELECT session_id, count(*) AS batches, count_if(n < 25) AS short_batches
+bs AS (SELECT session_id, count(*) AS batches, sum(CASE WHEN n < 25 THEN 1 ELSE 0 END) AS short_batches
        FROM batches GROUP BY session_id)
 SELECT s.session_id, CAST(raw_rows AS BIGINT) AS raw_rows,
   CAST(repeated_rows AS BIGINT) AS repeated_rows, CAST(accepted AS BIGINT) AS accepted,

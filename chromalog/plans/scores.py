@@ -74,8 +74,8 @@ WITH s AS (
 TOP_CLASS_SQL = _TOP + "\nSELECT score_id, predicted, p_max FROM s"
 
 ACCURACY_SQL = _TOP + """
-SELECT split, CAST(count(*) AS BIGINT) AS rows, CAST(count_if(predicted = target_id) AS BIGINT)
-  AS correct, count_if(predicted = target_id) / count(*) AS accuracy FROM s GROUP BY split"""
+SELECT split, CAST(count(*) AS BIGINT) AS rows, CAST(sum(CASE WHEN predicted = target_id THEN 1 ELSE 0 END) AS BIGINT)
+  AS correct, sum(CASE WHEN predicted = target_id THEN 1 ELSE 0 END) / count(*) AS accuracy FROM s GROUP BY split"""
 
 _GRID = _TOP + """,
 classes AS (SELECT target_id AS c FROM s UNION SELECT predicted FROM s),
@@ -117,20 +117,20 @@ FROM model_scores WHERE predicted_mm IS NOT NULL GROUP BY split"""
 
 DISTANCE_EXCEEDANCE_SQL = """
 SELECT split, CAST(count(*) AS BIGINT) AS scored,
-  CAST(count_if(distance_mm BETWEEN 0 AND 120) AS BIGINT) AS in_band,
-  CAST(count_if(distance_mm BETWEEN 0 AND 120 AND abs(predicted_mm - distance_mm) > 10)
+  CAST(sum(CASE WHEN distance_mm BETWEEN 0 AND 120 THEN 1 ELSE 0 END) AS BIGINT) AS in_band,
+  CAST(sum(CASE WHEN distance_mm BETWEEN 0 AND 120 AND abs(predicted_mm - distance_mm) > 10 THEN 1 ELSE 0 END)
     AS BIGINT) AS exceed,
-  count_if(distance_mm BETWEEN 0 AND 120 AND abs(predicted_mm - distance_mm) > 10)
-    / NULLIF(count_if(distance_mm BETWEEN 0 AND 120), 0) AS share_band,
-  count_if(distance_mm BETWEEN 0 AND 120 AND abs(predicted_mm - distance_mm) > 10) / count(*)
+  sum(CASE WHEN distance_mm BETWEEN 0 AND 120 AND abs(predicted_mm - distance_mm) > 10 THEN 1 ELSE 0 END)
+    / NULLIF(sum(CASE WHEN distance_mm BETWEEN 0 AND 120 THEN 1 ELSE 0 END), 0) AS share_band,
+  sum(CASE WHEN distance_mm BETWEEN 0 AND 120 AND abs(predicted_mm - distance_mm) > 10 THEN 1 ELSE 0 END) / count(*)
     AS share_all
 FROM model_scores WHERE predicted_mm IS NOT NULL GROUP BY split"""
 
 RELATIVE_EXCEEDANCE_SQL = """
 SELECT split, CAST(count(*) AS BIGINT) AS scored,
-  CAST(count_if(abs(predicted_mm - distance_mm) / (abs(distance_mm) + 1e-9) > 0.1) AS BIGINT)
+  CAST(sum(CASE WHEN abs(predicted_mm - distance_mm) / (abs(distance_mm) + 1e-9) > 0.1 THEN 1 ELSE 0 END) AS BIGINT)
     AS exceed,
-  count_if(abs(predicted_mm - distance_mm) / (abs(distance_mm) + 1e-9) > 0.1) / count(*) AS share
+  sum(CASE WHEN abs(predicted_mm - distance_mm) / (abs(distance_mm) + 1e-9) > 0.1 THEN 1 ELSE 0 END) / count(*) AS share
 FROM model_scores WHERE predicted_mm IS NOT NULL GROUP BY split"""
 
 RESIDUAL_PROFILE_SQL = """
