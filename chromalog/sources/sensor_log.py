@@ -146,8 +146,12 @@ def export_readings_csv(readings: DataFrame, path: str, mode: str = "append") ->
         text[c] = _num(F.col(c))
     out = readings.select(*[text[f].alias(f) for f in RAW_FIELDS],
                           F.col("session_id").alias("session"))
+    # The writer trims white space (and control characters) by default; keep
+    # every value exactly as stored.
     (out.write.mode(mode).partitionBy("session").option("header", "false")
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+     .option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
