@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chromalog.operators.quantiles import approx_quantiles, exact_quantiles
+from chromalog.session import materialize
 from chromalog.schema import BATCH_KEY
 
 THRESHOLD_QUANTILE = 0.7
@@ -41,6 +42,8 @@ def logistic_weights(batches: DataFrame, k: float = GENTLE_WEIGHTS[0],
     Low-uncertainty batches approach weight 1 before normalisation, noisy ones
     fall to the floor; ``u0`` is the ``q``-quantile of ``u_sample`` over the set.
     """
+    # The threshold, the mean and the weights all read the batch set: compute it once.
+    batches = materialize(batches)
     u0 = uncertainty_threshold(batches, q).select("u0").scalar()
     raw = F.lit(floor) + F.lit(1.0 - floor) / (1 + F.exp(F.lit(k) * (F.col("u_sample") - u0)))
     with_raw = batches.withColumn("raw_weight", raw)
@@ -50,6 +53,7 @@ def logistic_weights(batches: DataFrame, k: float = GENTLE_WEIGHTS[0],
 
 def inverse_variance_weights(batches: DataFrame, lo: float = 0.001, hi: float = 10.0) -> DataFrame:
     """``1 / (u_sample^2 + 1e-9)`` divided by its mean, then clipped to ``[lo, hi]``."""
+    batches = materialize(batches)
     raw = F.lit(1.0) / (F.col("u_sample") * F.col("u_sample") + F.lit(1e-9))
     with_raw = batches.withColumn("raw_weight", raw)
     mean_raw = with_raw.agg(F.avg("raw_weight")).scalar()

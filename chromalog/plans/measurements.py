@@ -26,7 +26,7 @@ from chromalog.operators.quantiles import approx_quantiles, exact_quantiles
 from chromalog.operators.splits import range_split as _range_split
 from chromalog.operators.splits import stratified_split as _stratified_split
 from chromalog.schema import BATCH_KEY, CONDITION, MEASURED, READING_COLUMNS
-from chromalog.session import output_path
+from chromalog.session import materialize, output_path
 from chromalog.sources import sensor_log as sl
 from chromalog.sources.tables import read_table
 
@@ -76,10 +76,13 @@ def ingest_sensor_log(spark: SparkSession, folder: str) -> DataFrame:
     wrote, so a rerun or a restart after a failure never adds a row twice.
     """
     tag = folder_tag(folder)
-    raw = raw_log(spark, folder)
     out = output_path(spark, "readings", tag)
-    sl.write_clean_readings(sl.clean_readings(raw), out)
-    sl.rejected_rows(raw).write.mode("overwrite").parquet(output_path(spark, "quarantine", tag))
+    # One scan and one de-duplicating aggregate feed both outputs.
+    parsed = materialize(parsed_copies(spark, folder))
+    sl.write_clean_readings(parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS), out)
+    (parsed.filter(F.col("reason").isNotNull())
+     .select(sl.raw_line("raw_").alias("raw_line"), "reason", "copies")
+     .write.mode("overwrite").parquet(output_path(spark, "quarantine", tag)))
     return sl.read_clean_readings(spark, out)
 
 

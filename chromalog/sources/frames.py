@@ -95,40 +95,46 @@ def waveform_check(frames: DataFrame, payload: str = "payload") -> DataFrame:
                          status.alias("status"), h.alias("_hex"))
 
 
-def waveform_samples(frames: DataFrame, payload: str = "payload") -> DataFrame:
-    """Valid waveform frames with their samples as an ``adc`` integer array."""
+def _sample_words(frames: DataFrame, payload: str) -> DataFrame:
+    """Valid frames with their samples as 4-hex-digit words, cut by one regex pass."""
     checked = waveform_check(frames, payload).filter(F.col("status") == "ok")
     n = F.col("declared")
-    samples = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1),
-                                        lambda i: int16_le(F.col("_hex"), i * 2 + 2)))
-    return checked.withColumn("adc", F.coalesce(samples, F.array().cast("array<int>"))) \
-        .drop("_hex")
+    body = F.substring(F.col("_hex"), 5, n * 4)
+    words = F.slice(F.split(F.regexp_replace(body, "(.{4})", "$1,"), ","), 1, n)
+    return checked.withColumn("_words", F.when(n > 0, words)).drop("_hex")
+
+
+def _word_to_int16(word: Column) -> Column:
+    # Little-endian: the second byte of the word is the high byte.
+    u = F.conv(F.concat(F.substring(word, 3, 2), F.substring(word, 1, 2)), 16, 10).cast("int")
+    return F.when(u >= 32768, u - 65536).otherwise(u)
 
 
 def decode_waveforms(frames: DataFrame, payload: str = "payload") -> DataFrame:
-    """One row per ADC sample of every valid waveform frame."""
-    samples = waveform_samples(frames, payload)
-    return samples.select("capture_id", F.posexplode("adc").alias("sample_index", "adc")) \
-        .select("capture_id", F.col("sample_index").cast("int"), F.col("adc").cast("int"))
+    """One row per ADC sample of every valid waveform frame.
+
+    The sample bytes are split into words natively and exploded as short strings,
+    so the integer arithmetic runs in generated code, not per-element lambdas.
+    """
+    words = _sample_words(frames, payload)
+    out = words.select("capture_id", F.posexplode("_words").alias("sample_index", "_w"))
+    return out.select("capture_id", F.col("sample_index").cast("int"),
+                      _word_to_int16(F.col("_w")).alias("adc"))
 
 
 def waveform_stats(frames: DataFrame, payload: str = "payload") -> DataFrame:
     """Per valid capture with samples: count, mean, sample spread, min and max.
 
-    Computed on each frame's own sample array: the samples of a capture never
-    leave the task that decoded them, so there is no shuffle.
+    All samples of a capture come from one frame row, so the partial aggregate
+    reduces each capture to one row before the (small) shuffle.
     """
-    s = waveform_samples(frames, payload).filter(F.size("adc") >= 1)
-    n = F.size("adc")
-    total = F.aggregate("adc", F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    mean = total / n
-    s = s.withColumn("_mean", mean)
-    sq = F.aggregate("adc", F.lit(0.0),
-                     lambda acc, x: acc + (x - F.col("_mean")) * (x - F.col("_mean")))
-    std = F.when(n > 1, F.sqrt(sq / (n - 1)))
-    return s.select("capture_id", "received_at", n.cast("int").alias("n"),
-                    F.col("_mean").alias("mean_adc"), std.alias("std_adc"),
-                    F.array_min("adc").alias("min_adc"), F.array_max("adc").alias("max_adc"))
+    words = _sample_words(frames, payload)
+    out = words.select("capture_id", "received_at", F.explode("_words").alias("_w"))
+    out = out.withColumn("adc", _word_to_int16(F.col("_w")))
+    return out.groupBy("capture_id", "received_at").agg(
+        F.count(F.lit(1)).cast("int").alias("n"), F.avg("adc").alias("mean_adc"),
+        F.stddev_samp("adc").alias("std_adc"), F.min("adc").alias("min_adc"),
+        F.max("adc").alias("max_adc"))
 
 
 def invalid_waveforms(frames: DataFrame, payload: str = "payload") -> DataFrame:
