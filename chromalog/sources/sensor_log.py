@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chromalog.functions.parse import (clean_label, epoch_to_timestamp, label_missing,
+from chromalog.functions.parse import (MISSING_LABELS, clean_label, epoch_to_timestamp,
+                                       label_missing,
                                        parse_integral, parse_number, sql_epoch, sql_integral,
                                        sql_label, sql_number, sql_trimmed, trimmed)
 from chromalog.schema import HEADER_CURRENT, HEADER_TARGET, RAW_FIELDS, READING_COLUMNS
@@ -92,10 +93,25 @@ def distinct_log(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_FIELDS).dropDuplicates(RAW_FIELDS)
 
 
+def accepted_condition() -> Column:
+    """True for a raw row ingest accepts (the rules of :func:`parse_log`).
+
+    Each field is parsed once here.  Catalyst pushes this filter below the
+    de-duplicating aggregate, so a compact predicate keeps the pushed copy cheap.
+    """
+    label = clean_label("target_id")
+    not_header = (label != HEADER_TARGET) & (trimmed("current_uA") != HEADER_CURRENT)
+    total = parse_number("R") + parse_number("G") + parse_number("B")
+    ok = (not_header & ~label.isin(*MISSING_LABELS)
+          & (parse_number("distance_mm") > 0) & (parse_number("current_uA") > 0)
+          & parse_number("ambient").isNotNull() & (total > 0))
+    return F.coalesce(ok, F.lit(False))
+
+
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Accepted readings, one per distinct raw row, typed as the readings table."""
-    parsed = parse_log(distinct_log(raw))
-    return parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+    accepted = distinct_log(raw).filter(accepted_condition())
+    return parse_log(accepted).select(*READING_COLUMNS)
 
 
 def raw_line(prefix: str = "") -> Column:
