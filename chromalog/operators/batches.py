@@ -98,14 +98,6 @@ def total_uncertainty(batches: DataFrame) -> DataFrame:
                           rss("u_R", "u_G", "u_B", "u_ambient").alias("u_total_amb"))
 
 
-def capture_spread(flat: DataFrame) -> DataFrame:
-    """Population spread of the row-level total per captured batch array."""
-    return flat.groupBy("capture_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("total").alias("total_mean"),
-        F.coalesce(F.stddev_pop("total"), F.lit(0.0)).alias("total_std_pop"))
-
-
 # --- SQL statements of the same summaries (DuckDB), over ``readings``. ------
 
 def _sql_std(c: str) -> str:

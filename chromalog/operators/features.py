@@ -8,7 +8,7 @@ whole-stage-codegen stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromalog.functions.numeric import col, ln_eps, over_eps, safe_div, safe_ln, safe_sqrt
@@ -111,9 +111,9 @@ def colour_one_hot(batches: DataFrame) -> DataFrame:
 def label_encoding(batches: DataFrame) -> DataFrame:
     """Class index of each label: its 0-based rank in code-point order."""
     counts = batches.groupBy("target_id").agg(F.count(F.lit(1)).alias("batches"))
-    rank = F.count(F.lit(1)).over(Window.orderBy("target_id")) - 1
-    # One row per label: the ordered window spans the small label table only.
-    return counts.select("target_id", rank.cast("int").alias("class_index"), "batches")
+    levels = counts.agg(F.array_sort(F.collect_list("target_id"))).scalar()
+    index = (F.array_position(levels, F.col("target_id")) - 1).cast("int")
+    return counts.select("target_id", index.alias("class_index"), "batches")
 
 
 # --- DuckDB renderings, over a relation with the named value columns. -------

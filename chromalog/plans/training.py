@@ -131,6 +131,8 @@ def training_units(spark: SparkSession, folder: str, recipe: Recipe) -> tuple[Da
                           with_total_spread=recipe.grain == "spread")
     batches = _in_band(batches, recipe)
     if recipe.weights:
+        # The weights and the join back both read the batches: compute them once.
+        batches = materialize(batches)
         batches = batches.join(_weighted_batches(batches, recipe), BATCH_KEY)
     return batches, BATCH_KEY, MEAN_NAMES
 
