@@ -2,7 +2,8 @@
 
 Each job starts a Structured Streaming query with a checkpoint below the shared
 output folder, processes every file available now, stops, and returns the
-final table.  Running a job again resumes from its checkpoint: files already
+final table.  Measurement summaries that still wait for an event-time time-out
+when the input ends are drained (see ``streaming.live.drain_open``).  Running a job again resumes from its checkpoint: files already
 processed are not read again and no row is written twice.
 """
 
@@ -16,6 +17,7 @@ from chromalog.plans.measurements import folder_tag
 from chromalog.plans.scoring import CASCADE_COLOUR, CASCADE_DISTANCE, LIVE_NAMES
 from chromalog.plans.training import load_recipe_bundle
 from chromalog.session import output_path
+from chromalog.sources.tables import read_table
 from chromalog.streaming import frames as sf
 from chromalog.streaming import live as sl
 
@@ -39,6 +41,7 @@ def _emissions(spark: SparkSession, folder: str, name: str, transform=None) -> D
     source = sl.live_source(spark, folder)
     sl.write_emissions(sl.measurement_emissions(source), path, checkpoint,
                        transform).awaitTermination()
+    sl.drain_open(spark, read_table(spark, folder, "live_readings"), path, transform)
     return sl.latest_emissions(spark, path)
 
 

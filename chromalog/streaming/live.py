@@ -187,3 +187,22 @@ def latest_emissions(spark: SparkSession, path: str, key: str = "measurement_id"
     df = spark.read.parquet(path)
     w = Window.partitionBy(key).orderBy(F.desc("batch_id"))
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+
+
+def drain_open(spark: SparkSession, landed: DataFrame, path: str, transform=None) -> None:
+    """End-of-input drain for a bounded run: summarise measurements never emitted.
+
+    When the input stops, the watermark stops too, so the last measurements wait
+    for a time-out that no later reading will trigger.  Their summaries are
+    computed from all landed readings by the same operator and written under
+    batch id -1: any later emission of the stream supersedes them.
+    """
+    from chromalog.operators.live import measurement_stats
+    stats = measurement_stats(landed)
+    emitted = _table(spark, path)
+    if emitted is not None:
+        stats = stats.join(emitted.select("measurement_id").distinct(), "measurement_id",
+                           "left_anti")
+    out = transform(stats) if transform else stats
+    (out.withColumn("batch_id", F.lit(-1)).write.mode("overwrite")
+     .parquet(posixpath.join(path, "batch_id=-1")))
