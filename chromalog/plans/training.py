@@ -7,10 +7,10 @@ readings), a distance band and excluded colours, a feature set, a target
 per stratum with a seed; fit; score the held-out units; save a bundle and
 write the evaluation reports beside it.
 
-The reference settings (rounds, depth, learning rate of the boosted trees the
-presets are modelled on) are kept in each preset for the record.  Fits use
-``rounds``/``depth``/``rate`` instead, sized for MLlib: distributed trees reach
-the required accuracy with tens of rounds, not thousands.
+Each preset also records, as ``design_size``, the boosted-tree size (rounds,
+depth, learning rate) its recipe was first designed with.  Fits use
+``rounds``/``depth``/``rate``, sized for MLlib: distributed trees reach the
+required accuracy with tens of rounds, not thousands.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ class Recipe:
     depth: int = 6
     rate: float = 0.15
     algorithm: str = "gbt"                     # regressors: "gbt" or "forest"
-    reference: dict = field(default_factory=dict)   # rounds / depth / rate of the original
+    design_size: dict = field(default_factory=dict)  # rounds / depth / rate first designed
 
     @property
     def stratum(self) -> str:
@@ -60,35 +60,35 @@ class Recipe:
 
 PRESETS = {
     "colour_plain": Recipe("colour_plain", "class", "batch", "CLS11", band=(0.0, 200.0),
-                           depth=8, reference={"rounds": 2500, "depth": 8, "rate": 0.05}),
+                           depth=8, design_size={"rounds": 2500, "depth": 8, "rate": 0.05}),
     "colour_uncertainty": Recipe("colour_uncertainty", "class", "batch", "CLS22",
-                                 depth=8, reference={"rounds": 1500, "depth": 8, "rate": 0.05}),
+                                 depth=8, design_size={"rounds": 1500, "depth": 8, "rate": 0.05}),
     "colour_weighted": Recipe("colour_weighted", "class", "batch", "CLS11", band=(20.0, 160.0),
                               weights=wt.STEEP_WEIGHTS, depth=8,
-                              reference={"rounds": 2500, "depth": 8, "rate": 0.05}),
+                              design_size={"rounds": 2500, "depth": 8, "rate": 0.05}),
     "distance_plain": Recipe("distance_plain", "distance", "batch", "BASE9",
-                             reference={"rounds": 100000, "depth": 16, "rate": 0.01}),
+                             design_size={"rounds": 100000, "depth": 16, "rate": 0.01}),
     "distance_spread": Recipe("distance_spread", "distance", "spread", "STD10",
                               log_target=False, save=False,
-                              reference={"rounds": 20000, "depth": 10, "rate": 0.003}),
+                              design_size={"rounds": 20000, "depth": 10, "rate": 0.003}),
     "distance_spread_log": Recipe("distance_spread_log", "distance", "spread", "STD10",
-                                  reference={"rounds": 100000, "depth": 50, "rate": 0.001}),
+                                  design_size={"rounds": 100000, "depth": 50, "rate": 0.001}),
     "distance_colour": Recipe("distance_colour", "distance", "batch", "REG13", band=(20.0, 200.0),
-                              one_hot=True, reference={"rounds": 2000, "depth": 6, "rate": 0.05}),
+                              one_hot=True, design_size={"rounds": 2000, "depth": 6, "rate": 0.05}),
     "distance_colour_raw": Recipe("distance_colour_raw", "distance", "reading", "REG13",
                                   band=(20.0, 80.0), one_hot=True,
-                                  reference={"rounds": 2000, "depth": 6, "rate": 0.05}),
+                                  design_size={"rounds": 2000, "depth": 6, "rate": 0.05}),
     "distance_uncertainty": Recipe("distance_uncertainty", "distance", "batch", "REG24",
                                    band=(20.0, 160.0), one_hot=True,
-                                   reference={"rounds": 10000, "depth": 2, "rate": 0.05}),
+                                   design_size={"rounds": 10000, "depth": 2, "rate": 0.05}),
     "distance_weighted": Recipe("distance_weighted", "distance", "batch", "REG13",
                                 band=(20.0, 80.0), exclude=("black",), one_hot=True,
                                 weights=wt.GENTLE_WEIGHTS, weights_with_ambient=True,
-                                reference={"rounds": 2000, "depth": 6, "rate": 0.05}),
+                                design_size={"rounds": 2000, "depth": 6, "rate": 0.05}),
     "distance_weighted_raw": Recipe("distance_weighted_raw", "distance", "reading", "REG13",
                                     band=(20.0, 80.0), exclude=("black",), one_hot=True,
                                     weights=wt.GENTLE_WEIGHTS, weights_with_ambient=True,
-                                    reference={"rounds": 2000, "depth": 6, "rate": 0.05}),
+                                    design_size={"rounds": 2000, "depth": 6, "rate": 0.05}),
 }
 
 
