@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chromalog.schema import BATCH_KEY, CHANNELS, CONDITION, SATURATION_COUNT
@@ -69,3 +69,44 @@ def daily_capture_volume(readings: DataFrame) -> DataFrame:
         F.count_distinct(batch).alias("batches"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"))
+
+
+# Coverage factor for a 95% expanded uncertainty of a normally distributed mean.
+COVERAGE_95 = 1.96
+
+
+def expanded_uncertainty(uncertain: DataFrame, k: float = COVERAGE_95) -> DataFrame:
+    """Expanded uncertainty ``U = k u`` of each channel mean, the total and ``u_sample``."""
+    cols = [(F.lit(k) * F.col(f"u_{c}")).alias(f"U_{c}") for c in ["ambient", "R", "G", "B",
+                                                                   "total"]]
+    return uncertain.select(*BATCH_KEY, F.lit(k).alias("k"), *cols,
+                            (F.lit(k) * F.col("u_sample")).alias("U_sample"))
+
+
+def capture_repeatability(batches: DataFrame) -> DataFrame:
+    """Spread of batch mean totals across repeats of one condition within a session.
+
+    ``repeat_cv`` (sample spread over mean) measures how well a capture repeats;
+    the aggregate is algebraic, so a hot session combines map-side.
+    """
+    out = batches.groupBy("session_id", *CONDITION).agg(
+        F.count(F.lit(1)).alias("repeats"),
+        F.avg("total_mean").alias("mean_total"),
+        F.stddev_samp("total_mean").alias("repeat_std"),
+        F.avg("u_total").alias("mean_u_total"))
+    return out.withColumn("repeat_cv", F.try_divide(F.col("repeat_std"), F.col("mean_total")))
+
+
+def calibration_drift(session_fits: DataFrame) -> DataFrame:
+    """Change of the power-law slope and intercept from one session to the next.
+
+    The window is partitioned by colour and current, so each partition holds one
+    row per session of that curve.
+    """
+    w = Window.partitionBy("target_id", "current_uA").orderBy("session_id")
+    fits = session_fits.filter(F.col("slope").isNotNull())
+    return fits.select(
+        "target_id", "current_uA", "session_id",
+        F.lag("session_id").over(w).alias("previous_session"), "slope", "intercept",
+        (F.col("slope") - F.lag("slope").over(w)).alias("slope_change"),
+        (F.col("intercept") - F.lag("intercept").over(w)).alias("intercept_change"))

@@ -328,6 +328,21 @@ def repeated_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return ql.repeated_rows_report(accepted)
 
 
+def expanded_uncertainty(spark: SparkSession, folder: str, k: float = ql.COVERAGE_95) -> DataFrame:
+    """95% expanded uncertainty of each batch's channel means, total and u_sample."""
+    return ql.expanded_uncertainty(uncertain_batches(spark, folder), k)
+
+
+def capture_repeatability(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each condition repeats within a session: spread of its batch means."""
+    return ql.capture_repeatability(batches(spark, folder))
+
+
+def calibration_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Session-to-session change of the fitted power law per colour and current."""
+    return ql.calibration_drift(session_power_law(spark, folder))
+
+
 # --- The same results in SQL (DuckDB over the raw tables). -----------------------
 
 _K = ", ".join(BATCH_KEY)
@@ -566,3 +581,21 @@ SELECT * FROM (
     CAST(sum(copies) - count(*) AS BIGINT) AS repeated
   FROM log_parsed WHERE reason IS NULL AND session_id IS NOT NULL AND repeat_id IS NOT NULL
   GROUP BY {_K}) WHERE repeated > 0"""
+
+EXPANDED_UNCERTAINTY_SQL = _WITH_U + f"""
+SELECT {_K}, 1.96 AS k, 1.96 * u_ambient AS U_ambient, 1.96 * u_R AS U_R, 1.96 * u_G AS U_G,
+  1.96 * u_B AS U_B, 1.96 * u_total AS U_total, 1.96 * u_sample AS U_sample FROM u"""
+
+CAPTURE_REPEATABILITY_SQL = _WITH_BATCHES + """
+SELECT session_id, target_id, distance_mm, current_uA, CAST(count(*) AS BIGINT) AS repeats,
+  avg(total_mean) AS mean_total, stddev_samp(total_mean) AS repeat_std,
+  avg(u_total) AS mean_u_total, stddev_samp(total_mean) / NULLIF(avg(total_mean), 0) AS repeat_cv
+FROM batches GROUP BY session_id, target_id, distance_mm, current_uA"""
+
+CALIBRATION_DRIFT_SQL = f"""
+WITH fits AS ({SESSION_POWER_LAW_SQL})
+SELECT target_id, current_uA, session_id,
+  lag(session_id) OVER w AS previous_session, slope, intercept,
+  slope - lag(slope) OVER w AS slope_change, intercept - lag(intercept) OVER w AS intercept_change
+FROM fits WHERE slope IS NOT NULL
+WINDOW w AS (PARTITION BY target_id, current_uA ORDER BY session_id)"""

@@ -50,6 +50,9 @@ CASES = {
     "capture_quality_report": (m.capture_quality_report, m.CAPTURE_QUALITY_REPORT_SQL),
     "repeated_rows_report": (m.repeated_rows_report, m.REPEATED_ROWS_REPORT_SQL),
     "export_readings_csv": (m.export_readings_csv, m.CLEAN_READINGS_SQL),
+    "expanded_uncertainty": (m.expanded_uncertainty, m.EXPANDED_UNCERTAINTY_SQL),
+    "capture_repeatability": (m.capture_repeatability, m.CAPTURE_REPEATABILITY_SQL),
+    "calibration_drift": (m.calibration_drift, m.CALIBRATION_DRIFT_SQL),
 }
 
 
