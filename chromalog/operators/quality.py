@@ -110,3 +110,24 @@ def calibration_drift(session_fits: DataFrame) -> DataFrame:
         F.lag("session_id").over(w).alias("previous_session"), "slope", "intercept",
         (F.col("slope") - F.lag("slope").over(w)).alias("slope_change"),
         (F.col("intercept") - F.lag("intercept").over(w)).alias("intercept_change"))
+
+
+def outlier_readings(readings: DataFrame, k: float = 3.0) -> DataFrame:
+    """Readings whose total lies more than ``k`` sample spreads from their batch mean.
+
+    Batch means and spreads are an algebraic aggregate joined back on the batch
+    key (no window), so a batch holding many rows never sits in one task.
+    ``reason`` records the rule: ``high_total`` or ``low_total``.
+    """
+    keyed = readings
+    for c in BATCH_KEY:
+        keyed = keyed.filter(F.col(c).isNotNull())
+    stats = keyed.groupBy(*BATCH_KEY).agg(F.count(F.lit(1)).alias("batch_n"),
+                                          F.avg("total").alias("batch_mean"),
+                                          F.stddev_samp("total").alias("batch_std"))
+    joined = keyed.join(stats, BATCH_KEY)
+    z = F.try_divide(F.col("total") - F.col("batch_mean"), F.col("batch_std"))
+    out = joined.select(*BATCH_KEY, "sample_index", "total", "batch_n", "batch_mean",
+                        "batch_std", z.alias("z"))
+    reason = F.when(F.col("z") > k, "high_total").when(F.col("z") < -k, "low_total")
+    return out.withColumn("reason", reason).filter(F.col("reason").isNotNull())

@@ -343,6 +343,11 @@ def calibration_drift(spark: SparkSession, folder: str) -> DataFrame:
     return ql.calibration_drift(session_power_law(spark, folder))
 
 
+def outlier_readings(spark: SparkSession, folder: str, k: float = 3.0) -> DataFrame:
+    """Readings more than k sample spreads from their batch mean, with the reason."""
+    return ql.outlier_readings(readings(spark, folder), k)
+
+
 # --- The same results in SQL (DuckDB over the raw tables). -----------------------
 
 _K = ", ".join(BATCH_KEY)
@@ -599,3 +604,14 @@ SELECT target_id, current_uA, session_id,
   slope - lag(slope) OVER w AS slope_change, intercept - lag(intercept) OVER w AS intercept_change
 FROM fits WHERE slope IS NOT NULL
 WINDOW w AS (PARTITION BY target_id, current_uA ORDER BY session_id)"""
+
+OUTLIER_READINGS_SQL = sl.READINGS_CTE_SQL + f""",
+keyed AS (SELECT * FROM readings WHERE session_id IS NOT NULL AND repeat_id IS NOT NULL),
+st AS (SELECT {_K}, CAST(count(*) AS BIGINT) AS batch_n, avg(total) AS batch_mean,
+         stddev_samp(total) AS batch_std FROM keyed GROUP BY {_K}),
+z AS (SELECT r.session_id, r.repeat_id, r.target_id, r.distance_mm, r.current_uA, r.sample_index,
+        r.total, st.batch_n, st.batch_mean, st.batch_std,
+        (r.total - st.batch_mean) / NULLIF(st.batch_std, 0) AS z
+      FROM keyed r JOIN st USING ({_K}))
+SELECT *, CASE WHEN z > 3 THEN 'high_total' WHEN z < -3 THEN 'low_total' END AS reason
+FROM z WHERE z > 3 OR z < -3"""

@@ -53,6 +53,7 @@ CASES = {
     "expanded_uncertainty": (m.expanded_uncertainty, m.EXPANDED_UNCERTAINTY_SQL),
     "capture_repeatability": (m.capture_repeatability, m.CAPTURE_REPEATABILITY_SQL),
     "calibration_drift": (m.calibration_drift, m.CALIBRATION_DRIFT_SQL),
+    "outlier_readings": (m.outlier_readings, m.OUTLIER_READINGS_SQL),
 }
 
 
