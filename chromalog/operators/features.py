@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chromalog.functions.numeric import col, ln_eps, over_eps, safe_div, safe_ln, safe_sqrt
+from chromalog.functions.numeric import col, ln_eps, over_eps, safe_div, safe_sqrt
 from chromalog.schema import BATCH_KEY, CHANNELS, CURRENT_STEP_UA, EPS, FULL_SCALE_UA, PAIRS
 
 MEAN_NAMES = {"ambient": "ambient_mean", "R": "R_mean", "G": "G_mean", "B": "B_mean",

@@ -16,7 +16,7 @@ required accuracy with tens of rounds, not thousands.
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from chromalog.operators.splits import stratified_split
 from chromalog.plans.measurements import folder_tag, readings
 from chromalog.schema import BATCH_KEY, READING_COLUMNS
 from chromalog.session import materialize, output_path
-from chromalog.sources.bundle import Bundle, Manifest, load_bundle, save_bundle
+from chromalog.sources.bundle import Bundle, Manifest, bundle_exists, load_bundle, save_bundle
 
 
 @dataclass(frozen=True)
@@ -211,17 +211,12 @@ def write_reports(held_out: DataFrame, recipe: Recipe, path: str,
 
 def load_recipe_bundle(spark: SparkSession, folder: str, name: str) -> Bundle:
     """The saved bundle of a preset for this input, training it first if it is missing."""
-    from chromalog.sources.bundle import bundle_exists
     path = output_path(spark, "models", name, folder_tag(folder))
     if not bundle_exists(spark, path):
         run_recipe(spark, folder, PRESETS[name])
     return load_bundle(spark, path)
 
 
-def with_overrides(recipe: Recipe, **changes) -> Recipe:
-    return replace(recipe, **changes)
-
-
 # --- jobs ------------------------------------------------------------------------
 
 
