@@ -53,3 +53,14 @@ def dump_burst_means(dumps: DataFrame, burst: int = BURST_SAMPLES) -> DataFrame:
     return b.select("dump_id", "burst", "board", F.col("_n").cast("int").alias("n"),
                     F.col("_mean").alias("mean_adc"),
                     F.when(F.col("_n") > 1, F.sqrt(sq / (F.col("_n") - 1))).alias("std_adc"))
+
+
+def read_dump_files(spark, path: str, board: str = "") -> DataFrame:
+    """Text dump files (one integer per line) as a dumps table, one row per file.
+
+    Each file is read whole, so its lines keep their order; files are read in
+    parallel.  ``dump_id`` is a stable hash of the file path.
+    """
+    files = spark.read.text(path, wholetext=True).withColumn("_file", F.input_file_name())
+    return files.select(F.xxhash64("_file").alias("dump_id"), F.lit(board).alias("board"),
+                        F.col("value").alias("text"), F.col("_file").alias("source_file"))

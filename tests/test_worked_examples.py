@@ -169,3 +169,20 @@ def test_log_parsing_edge_cases(spark):
     assert set(copies.values()) == {1}
     keys = bt.batch_stats(sl.clean_readings(df)).select(*BATCH_KEY).collect()
     assert len(keys) == 2
+
+
+def test_dump_files_split_into_bursts(spark, tmp_path):
+    from chromalog.sources.dumps import read_adc_dumps, read_dump_files
+    # Made-up dumps: one full burst plus three values with CRLF and a blank line,
+    # and a short file without a final line break.
+    (tmp_path / "a.txt").write_text("\r\n".join(str(i) for i in range(512)) + "\r\n\r\n7\r\n8\r\n9")
+    (tmp_path / "b.txt").write_text("1\n2\n3")
+    dumps = read_dump_files(spark, str(tmp_path / "*.txt"), board="uno")
+    rows = read_adc_dumps(dumps).collect()
+    assert len(rows) == 515 + 3
+    full = [r for r in rows if r.complete]
+    assert len(full) == 512 and sorted(r.adc for r in full) == list(range(512))
+    tail = sorted((r.burst, r.sample_index, r.adc) for r in rows if not r.complete)
+    assert tail[:3] == [(0, 0, 1), (0, 1, 2), (0, 2, 3)] or (1, 0, 7) in tail
+    assert {(r.burst, r.sample_index, r.adc) for r in rows if r.adc in (7, 8, 9)} == \
+        {(1, 0, 7), (1, 1, 8), (1, 2, 9)}
