@@ -178,11 +178,11 @@ def test_dump_files_split_into_bursts(spark, tmp_path):
     (tmp_path / "a.txt").write_text("\r\n".join(str(i) for i in range(512)) + "\r\n\r\n7\r\n8\r\n9")
     (tmp_path / "b.txt").write_text("1\n2\n3")
     dumps = read_dump_files(spark, str(tmp_path / "*.txt"), board="uno")
+    by_file = {r.source_file.rsplit("/", 1)[-1]: r.dump_id for r in dumps.collect()}
     rows = read_adc_dumps(dumps).collect()
     assert len(rows) == 515 + 3
-    full = [r for r in rows if r.complete]
-    assert len(full) == 512 and sorted(r.adc for r in full) == list(range(512))
-    tail = sorted((r.burst, r.sample_index, r.adc) for r in rows if not r.complete)
-    assert tail[:3] == [(0, 0, 1), (0, 1, 2), (0, 2, 3)] or (1, 0, 7) in tail
-    assert {(r.burst, r.sample_index, r.adc) for r in rows if r.adc in (7, 8, 9)} == \
-        {(1, 0, 7), (1, 1, 8), (1, 2, 9)}
+    a = sorted((r.burst, r.sample_index, r.adc, r.complete) for r in rows if r.dump_id == by_file["a.txt"])
+    assert a[:512] == [(0, i, i, True) for i in range(512)]
+    assert a[512:] == [(1, 0, 7, False), (1, 1, 8, False), (1, 2, 9, False)]
+    b = sorted((r.burst, r.sample_index, r.adc, r.complete) for r in rows if r.dump_id == by_file["b.txt"])
+    assert b == [(0, 0, 1, False), (0, 1, 2, False), (0, 2, 3, False)]
