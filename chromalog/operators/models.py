@@ -123,11 +123,6 @@ def predict_class(df: DataFrame, bundle: Bundle, keep: list[str]) -> DataFrame:
                       F.map_from_arrays(labels, F.col("_p")).alias("probability"))
 
 
-def preview(predictions: DataFrame, order: list[str], rows: int = 5) -> DataFrame:
-    """The first few predictions in key order, for a quick look (the limit is the point)."""
-    return predictions.orderBy(*order).limit(rows)
-
-
 def predict_distance(df: DataFrame, bundle: Bundle, keep: list[str]) -> DataFrame:
     """Distance in mm; a log-distance model is mapped back with ``exp`` (no bias correction)."""
     out = bundle.model.transform(df)
