@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chromalog.schema import BATCH_KEY, CHANNELS, CONDITION, SATURATION_COUNT
@@ -48,17 +48,46 @@ def repeated_rows_report(accepted_copies: DataFrame) -> DataFrame:
     return out.filter(F.col("repeated") > 0)
 
 
+def clipped(limit: float = SATURATION_COUNT) -> Column:
+    """True where any lit channel (ambient plus its colour) reaches the top of the ADC range."""
+    hit = None
+    for c in CHANNELS:
+        one = (F.col("ambient") + F.col(c)) >= F.lit(limit)
+        hit = one if hit is None else hit | one
+    return hit
+
+
 def saturation_report(readings: DataFrame, limit: float = SATURATION_COUNT) -> DataFrame:
     """Readings clipped at the top of the ADC range, per condition."""
-    clipped = None
-    for c in CHANNELS:
-        hit = (F.col("ambient") + F.col(c)) >= F.lit(limit)
-        clipped = hit if clipped is None else clipped | hit
     out = readings.groupBy(*CONDITION).agg(F.count(F.lit(1)).alias("rows"),
-                                           F.count_if(clipped).alias("saturated"))
+                                           F.count_if(clipped(limit)).alias("saturated"))
     return out.withColumn("share", F.col("saturated") / F.col("rows"))
 
 
+def saturation_drift(readings: DataFrame, limit: float = SATURATION_COUNT) -> DataFrame:
+    """Per session and UTC hour: saturated share and drift of the ambient mean.
+
+    A sensor going out of range during a capture shows as a rising share of
+    clipped readings, or as an ambient mean that walks away from where the
+    session started: ``ambient_step`` is the change from the session's previous
+    hour, ``ambient_drift`` the change from its first hour.  Readings without a
+    session or a time cannot be placed in an hour and are left out.  The
+    aggregate combines map-side; the window then sees one row per session-hour,
+    so a long or hot session never gathers its readings in one task.
+    """
+    rows = readings.filter(F.col("session_id").isNotNull() & F.col("event_time").isNotNull())
+    hourly = rows.groupBy("session_id", F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(clipped(limit)).alias("saturated"),
+        F.avg("ambient").alias("ambient_mean"))
+    w = Window.partitionBy("session_id").orderBy("hour")
+    return hourly.select(
+        "session_id", "hour", "readings", "saturated",
+        (F.col("saturated") / F.col("readings")).alias("saturated_share"), "ambient_mean",
+        (F.col("ambient_mean") - F.lag("ambient_mean").over(w)).alias("ambient_step"),
+        (F.col("ambient_mean") - F.first("ambient_mean").over(w)).alias("ambient_drift"))
+
+
 def daily_capture_volume(readings: DataFrame) -> DataFrame:
     """Readings and batches per session and UTC day."""
     rows = readings.filter(F.col("event_time").isNotNull() & F.col("session_id").isNotNull())

@@ -315,6 +315,10 @@ def saturation_report(spark: SparkSession, folder: str) -> DataFrame:
     return ql.saturation_report(readings(spark, folder))
 
 
+def saturation_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return ql.saturation_drift(readings(spark, folder))
+
+
 def daily_capture_volume(spark: SparkSession, folder: str) -> DataFrame:
     return ql.daily_capture_volume(readings(spark, folder))
 
@@ -553,6 +557,18 @@ SELECT target_id, distance_mm, current_uA, CAST(count(*) AS BIGINT) AS rows,
     / count(*) AS share
 FROM readings GROUP BY target_id, distance_mm, current_uA"""
 
+SATURATION_DRIFT_SQL = sl.READINGS_CTE_SQL + """,
+hourly AS (
+  SELECT session_id, date_trunc('hour', event_time) AS hour, CAST(count(*) AS BIGINT) AS readings,
+    CAST(sum(CASE WHEN ambient + R >= 16382.5 OR ambient + G >= 16382.5 OR ambient + B >= 16382.5
+      THEN 1 ELSE 0 END) AS BIGINT) AS saturated,
+    avg(ambient) AS ambient_mean
+  FROM readings WHERE session_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL)
+SELECT session_id, hour, readings, saturated, saturated / readings AS saturated_share, ambient_mean,
+  ambient_mean - lag(ambient_mean) OVER w AS ambient_step,
+  ambient_mean - first_value(ambient_mean) OVER w AS ambient_drift
+FROM hourly WINDOW w AS (PARTITION BY session_id ORDER BY hour)"""
+
 DAILY_CAPTURE_VOLUME_SQL = sl.READINGS_CTE_SQL + """
 SELECT session_id, CAST(event_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
   CAST(count(DISTINCT CASE WHEN repeat_id IS NOT NULL

@@ -46,6 +46,7 @@ CASES = {
     "condition_signal_quantiles": (m.condition_signal_quantiles,
                                    m.CONDITION_SIGNAL_QUANTILES_SQL),
     "saturation_report": (m.saturation_report, m.SATURATION_REPORT_SQL),
+    "saturation_drift": (m.saturation_drift, m.SATURATION_DRIFT_SQL),
     "daily_capture_volume": (m.daily_capture_volume, m.DAILY_CAPTURE_VOLUME_SQL),
     "capture_quality_report": (m.capture_quality_report, m.CAPTURE_QUALITY_REPORT_SQL),
     "repeated_rows_report": (m.repeated_rows_report, m.REPEATED_ROWS_REPORT_SQL),
