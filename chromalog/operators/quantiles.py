@@ -4,8 +4,9 @@ Spark's exact ``percentile`` aggregate keeps every value of a group in one
 buffer, so a group holding a third of all rows would sit in one task.  The
 exact method here selects order statistics instead:
 
-1. range-partition the values on ``(group, value)``: a large group is cut
-   into many value ranges, each in its own task;
+1. range-partition the values on ``(group, value, tie-break)``: a large
+   group is cut into many value ranges, each in its own task, and a long run
+   of one value is cut too;
 2. count rows per (partition, group) block, a table of at most
    ``partitions + groups`` rows, and turn the counts into each block's
    starting rank;
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 
 from chromalog.session import materialize
 
+# Seed of the tie-break among equal values.
+TIE_SEED = 17
+
 
 def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     # NULL-safe equality: a NULL group is a group like any other.
@@ -63,7 +67,12 @@ def order_statistics(df: DataFrame, value: str, wanted: DataFrame,
         # The selection reads the values in several branches: compute them once.
         base = materialize(base)
 
-    ranged = (base.repartitionByRange(parts, *[F.col(b) for b in by], F.col("_v"))
+    # A random tie-break spreads a run of equal values (a clipped channel, say)
+    # over several range partitions instead of one; the value at a rank does not
+    # depend on the order among equal values.  ``base`` is checkpointed, so a
+    # retried task draws the same numbers.
+    ranged = (base.withColumn("_tie", F.rand(TIE_SEED))
+              .repartitionByRange(parts, *[F.col(b) for b in by], F.col("_v"), F.col("_tie"))
               .withColumn("_pid", F.spark_partition_id()))
     blocks = ranged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"))
     # A group spans at most all partitions, so each window partition is small.
@@ -79,7 +88,7 @@ def order_statistics(df: DataFrame, value: str, wanted: DataFrame,
 
     needed = _renamed(hit.select("_pid", *by).distinct(), by + ["_pid"], "_n")
     rows = ranged.join(needed, _keys_on(ranged, needed, ["_pid"] + by, "_n"), "left_semi")
-    local = Window.partitionBy("_pid", *by).orderBy("_v")
+    local = Window.partitionBy("_pid", *by).orderBy("_v", "_tie")
     rows = rows.withColumn("_local", F.row_number().over(local) - 1)
     rows = _renamed(rows, by + ["_pid", "_local"], "_r")
     picked = hit.join(rows, _keys_on(hit, rows, ["_pid", "_local"] + by, "_r"))

@@ -46,6 +46,22 @@ def test_exact_quantiles_match_numpy(spark):
         assert [got[g][f"q{i}"] for i in range(len(probs))] == pytest.approx(list(want))
 
 
+def test_exact_quantiles_with_a_run_of_one_value(spark):
+    # A hot group whose values are all equal (a clipped channel) next to a spread group.
+    rows = [("clipped", 16383.0)] * 4000 + [("spread", float(i)) for i in range(101)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["g"], partitions=8)
+           .collect()}
+    assert got["clipped"].n == 4000
+    assert [got["clipped"].q0, got["clipped"].q1, got["clipped"].q2] == [16383.0] * 3
+    assert [got["spread"].q0, got["spread"].q1, got["spread"].q2] == [10.0, 50.0, 90.0]
+    # The run is cut over several range partitions rather than held by one task.
+    base = df.filter(F.col("g") == "clipped").select(F.col("v").alias("_v"))
+    ranged = base.withColumn("_tie", F.rand(17)).repartitionByRange(8, "_v", "_tie")
+    sizes = [n for n in ranged.rdd.glom().map(len).collect() if n]
+    assert len(sizes) > 1 and max(sizes) < 4000
+
+
 def test_global_quantile_and_sketch(spark):
     df, rows = _skewed(spark)
     values = np.array([v for _, v in rows if v is not None])
