@@ -115,6 +115,24 @@ def _summary(key: int, st: dict) -> pd.DataFrame:
     return out
 
 
+def _unseen(pdfs, seen: list[int]) -> pd.DataFrame:
+    """This key's new readings: first copy of each sample index not already in state."""
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame(columns=LIVE_COLUMNS)
+    new = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    new = new.drop_duplicates("sample_index")
+    return new[~new["sample_index"].isin(seen)]
+
+
+def _epoch_micros(times: pd.Series) -> pd.Series:
+    """Microseconds since the epoch of (UTC) timestamps."""
+    times = pd.to_datetime(times)
+    if times.dt.tz is not None:
+        times = times.dt.tz_convert("UTC").dt.tz_localize(None)
+    return times.astype("datetime64[us]").astype("int64")
+
+
 def _updater(full_count: int, timeout_ms: int):
     def update(key, pdfs, state):
         mid = int(key[0])
@@ -133,19 +151,15 @@ def _updater(full_count: int, timeout_ms: int):
         else:
             st = {"device_id": None, "sample_index": [], "event_us": [], "current_uA": [],
                   **{c: [] for c in CHANNELS}, "emitted_n": 0}
-        seen = set(st["sample_index"])
-        for pdf in pdfs:
-            for r in pdf.itertuples(index=False):
-                if r.sample_index in seen:
-                    continue
-                seen.add(r.sample_index)
-                st["sample_index"].append(int(r.sample_index))
-                st["event_us"].append(int(pd.Timestamp(r.event_time).value // 1000))
-                st["current_uA"].append(None if pd.isna(r.current_uA) else float(r.current_uA))
-                for c in CHANNELS:
-                    st[c].append(float(getattr(r, c)))
-                dev = r.device_id
-                st["device_id"] = dev if st["device_id"] is None else min(st["device_id"], dev)
+        new = _unseen(pdfs, st["sample_index"])
+        if len(new):
+            st["sample_index"] += new["sample_index"].astype("int64").tolist()
+            st["event_us"] += _epoch_micros(new["event_time"]).tolist()
+            st["current_uA"] += [None if pd.isna(v) else float(v) for v in new["current_uA"]]
+            for c in CHANNELS:
+                st[c] += new[c].astype(float).tolist()
+            dev = new["device_id"].min()
+            st["device_id"] = dev if st["device_id"] is None else min(st["device_id"], dev)
         n = len(st["sample_index"])
         emit = (n >= full_count and st["emitted_n"] != n) or (0 < st["emitted_n"] != n)
         if emit:
