@@ -50,6 +50,19 @@ def _keys_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) ->
     return cond
 
 
+def range_partitioned(base: DataFrame, by: list[str], parts: int) -> DataFrame:
+    """``base`` (group columns and ``_v``) range-partitioned on group, value and a tie-break.
+
+    A random tie-break spreads a run of equal values (a clipped channel, say)
+    over several range partitions instead of one; the value at a rank does not
+    depend on the order among equal values.  ``base`` must be checkpointed, so a
+    retried task draws the same numbers.  Adds ``_tie`` and ``_pid``.
+    """
+    return (base.withColumn("_tie", F.rand(TIE_SEED))
+            .repartitionByRange(parts, *[F.col(b) for b in by], F.col("_v"), F.col("_tie"))
+            .withColumn("_pid", F.spark_partition_id()))
+
+
 def order_statistics(df: DataFrame, value: str, wanted: DataFrame,
                      by: list[str] | None = None, partitions: int | None = None,
                      materialized: bool = False) -> DataFrame:
@@ -67,13 +80,7 @@ def order_statistics(df: DataFrame, value: str, wanted: DataFrame,
         # The selection reads the values in several branches: compute them once.
         base = materialize(base)
 
-    # A random tie-break spreads a run of equal values (a clipped channel, say)
-    # over several range partitions instead of one; the value at a rank does not
-    # depend on the order among equal values.  ``base`` is checkpointed, so a
-    # retried task draws the same numbers.
-    ranged = (base.withColumn("_tie", F.rand(TIE_SEED))
-              .repartitionByRange(parts, *[F.col(b) for b in by], F.col("_v"), F.col("_tie"))
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = range_partitioned(base, by, parts)
     blocks = ranged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"))
     # A group spans at most all partitions, so each window partition is small.
     order = Window.partitionBy(*by).orderBy("_pid") if by else Window.orderBy("_pid")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from chromalog.operators import calibration as cal
 from chromalog.operators import features as ft
 from chromalog.operators import weights as wt
-from chromalog.operators.quantiles import approx_quantiles, exact_quantiles
+from chromalog.operators.quantiles import approx_quantiles, exact_quantiles, range_partitioned
 from chromalog.operators.splits import stratified_split
 from chromalog.plans.batch_store import merge_log, read_batches
+from chromalog.session import materialize
 from chromalog.sources import sensor_log as sl
 
 
@@ -56,10 +57,10 @@ def test_exact_quantiles_with_a_run_of_one_value(spark):
     assert [got["clipped"].q0, got["clipped"].q1, got["clipped"].q2] == [16383.0] * 3
     assert [got["spread"].q0, got["spread"].q1, got["spread"].q2] == [10.0, 50.0, 90.0]
     # The run is cut over several range partitions rather than held by one task.
-    base = df.filter(F.col("g") == "clipped").select(F.col("v").alias("_v"))
-    ranged = base.withColumn("_tie", F.rand(17)).repartitionByRange(8, "_v", "_tie")
-    sizes = [n for n in ranged.rdd.glom().map(len).collect() if n]
-    assert len(sizes) > 1 and max(sizes) < 4000
+    base = materialize(df.select("g", F.col("v").alias("_v")))
+    ranged = range_partitioned(base, ["g"], 8).filter(F.col("g") == "clipped")
+    sizes = [r["count"] for r in ranged.groupBy("_pid").count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) > 1 and max(sizes) < 4000
 
 
 def test_global_quantile_and_sketch(spark):
