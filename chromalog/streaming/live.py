@@ -71,7 +71,8 @@ def _append_new_readings(table: str):
             # Only the day partitions this micro-batch touches are read: the list
             # holds one value per distinct event day in the batch, so the scan of
             # the table prunes to them instead of growing with everything ingested.
-            days = [r[0] for r in rows.select("day").distinct().collect() if r[0] is not None]
+            days = [r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()
+                    if r[0] is not None]
             seen = existing.filter(F.col("day").isin(days)).select("day", *KEY)
             rows = rows.join(seen, ["day", *KEY], "left_anti")
         rows.write.mode("append").partitionBy("day").parquet(table)
