@@ -80,7 +80,9 @@ def order_statistics(df: DataFrame, value: str, wanted: DataFrame,
         # The selection reads the values in several branches: compute them once.
         base = materialize(base)
 
-    ranged = range_partitioned(base, by, parts)
+    # Each run of a range partitioning samples its own borders, so the partition ids are
+    # stored with the rows: counting and picking must see the same ones.
+    ranged = materialize(range_partitioned(base, by, parts))
     blocks = ranged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"))
     # A group spans at most all partitions, so each window partition is small.
     order = Window.partitionBy(*by).orderBy("_pid") if by else Window.orderBy("_pid")

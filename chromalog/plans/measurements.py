@@ -107,9 +107,11 @@ def export_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
 def summarise_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce readings to the shared batch table and persist it, partitioned by session."""
     path = output_path(spark, "batches", folder_tag(folder))
-    (batches(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = batches(spark, folder)
+    # A full rebuild: static overwrite also removes sessions that left the log.
+    (rows.hint("rebalance", F.col("session_id")).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("session_id").parquet(path))
-    return spark.read.parquet(path).select(*bt.SUMMARY_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(path).select(*bt.SUMMARY_COLUMNS)
 
 
 def batch_means(spark: SparkSession, folder: str) -> DataFrame:

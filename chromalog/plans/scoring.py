@@ -15,9 +15,10 @@ from chromalog.schema import BATCH_KEY
 from chromalog.session import output_path
 from chromalog.sources.bundle import load_bundle, save_bundle
 
-# The colour model and the distance model the cascade uses by default.
+# The colour model and the distance model the cascade uses by default. The distance
+# model covers the widest range, since trees do not predict beyond what they have seen.
 CASCADE_COLOUR = "colour_plain"
-CASCADE_DISTANCE = "distance_weighted"
+CASCADE_DISTANCE = "distance_colour"
 
 LIVE_NAMES = dict(MEAN_NAMES)
 

@@ -130,7 +130,9 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def write_clean_readings(readings: DataFrame, path: str) -> None:
     """Persist readings partitioned by session; a rerun replaces, never appends twice."""
-    (readings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of a session are written together; a full rebuild drops sessions that left the log.
+    (readings.hint("rebalance", F.col("session_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("session_id").parquet(path))
 
 

@@ -203,26 +203,29 @@ def write_emissions(emissions: DataFrame, path: str, checkpoint: str, transform=
 
 
 def latest_emissions(spark: SparkSession, path: str, key: str = "measurement_id") -> DataFrame:
-    """The last emitted row per measurement (one window partition per measurement)."""
+    """The row per measurement that covers most readings, the last of those."""
     df = spark.read.parquet(path)
-    w = Window.partitionBy(key).orderBy(F.desc("batch_id"))
+    w = Window.partitionBy(key).orderBy(F.desc("n"), F.desc("batch_id"))
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
 
 
 def drain_open(spark: SparkSession, landed: DataFrame, path: str, transform=None) -> None:
-    """End-of-input drain for a bounded run: summarise measurements never emitted.
+    """End-of-input repair of a bounded run: summarise measurements the stream left short.
 
     When the input stops, the watermark stops too, so the last measurements wait
     for a time-out that no later reading will trigger.  Their summaries are
     computed from all landed readings by the same operator and written under
-    batch id -1: any later emission of the stream supersedes them.
+    batch id -1.  So are those of measurements with readings that landed behind the
+    watermark, which the stream drops however few or many they are.
     """
     from chromalog.operators.live import measurement_stats
     stats = measurement_stats(landed)
     emitted = _table(spark, path)
     if emitted is not None:
-        stats = stats.join(emitted.select("measurement_id").distinct(), "measurement_id",
-                           "left_anti")
+        streamed = emitted.filter("batch_id >= 0").groupBy("measurement_id").agg(
+            F.max("n").alias("_streamed"))
+        stats = (stats.join(streamed, "measurement_id", "left")
+                 .filter("n > coalesce(_streamed, 0)").drop("_streamed"))
     out = transform(stats) if transform else stats
     (out.withColumn("batch_id", F.lit(-1)).write.mode("overwrite")
      .parquet(posixpath.join(path, "batch_id=-1")))

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +175,15 @@ def test_csv_export_round_trip(spark, tmp_path):
         sorted(map(tuple, readings.collect()), key=str)
     sl.export_readings_csv(readings, path, mode="append")
     assert sl.read_exported_csv(spark, path).count() == 2 * readings.count()
+
+
+def test_exact_quantiles_without_exchange_reuse(spark):
+    """Counting and picking see one partitioning even if Spark shares no exchange."""
+    values = np.random.default_rng(8).normal(size=200_000)
+    rows = spark.createDataFrame(pd.DataFrame({"x": values}))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = exact_quantiles(rows, "x", [0.1, 0.5, 0.7, 0.99], names=["a", "b", "c", "d"]).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert [got[c] for c in "abcd"] == pytest.approx(np.quantile(values, [0.1, 0.5, 0.7, 0.99]))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from chromalog.operators import live as lv
+from chromalog.plans import streams
 from chromalog.streaming import frames as sf
 from chromalog.streaming import live as sl
 from chromalog.sources import frames as fr
@@ -79,3 +80,17 @@ def test_frame_stream_matches_batch(spark, tmp_path):
     got = sf.read_decoded(spark, readings, rejects).toPandas()
     want = fr.decode_reading_frames(df).select(*sf.DECODED).toPandas()
     assert_same_rows(got[list(want.columns)], want)
+
+
+def test_readings_that_land_days_later_count(spark, tmp_path):
+    """The second half of a measurement lands long after event time has moved on."""
+    folder = str(tmp_path)
+    rows = _rows()
+    half = [r for r in rows if r[1] == 2 and r[4] >= 6]
+    later = [(*r[:1], r[1] + 10, *(t + dt.timedelta(days=3) for t in r[2:4]), *r[4:]) for r in rows]
+    for k, part in enumerate([[r for r in rows if r not in half], later, half + half[:2]]):
+        _land(spark, part, folder, f"part{k}")
+        got = streams.stream_batch_stats(spark, folder).toPandas()
+    want = lv.measurement_stats(spark.read.parquet(f"{folder}/live_readings.parquet").distinct())
+    assert dict(zip(got["measurement_id"], got["n"]))[2] == 10
+    assert_same_rows(got, want.select(*lv.STATS_COLUMNS).toPandas())
