@@ -1,18 +1,23 @@
-"""Log-probability of texts by prediction by partial matching over bytes.
+"""Log-probability of texts by prediction by partial matching.
 
-A text is read as its words in lower case, each followed by one space, and an end symbol.
-1. The training texts give how often each byte follows each context of up to ORDER bytes.
-   Successors seen less than once in NODES training bytes are pruned, so the trie has at
-   most NODES of them an order, however large the corpus is.
+A text is read as its words in lower case and an end. A word is predicted from the longest
+context that knows it, and each context passes a part of its weight on to the next shorter:
+1. the two words before it, 2. the word before it, 3. no words, 4. its own bytes.
+Counts of the first three come from all training texts and grow with them. Batches of texts
+send sorted hashes of their distinct words, pairs and triples to buckets, which add them up
+and answer with the sums, so a very common word counts once a batch.
+
+The bytes of a new word are predicted from contexts of up to ORDER bytes:
+1. The training words give how often each byte follows each context. Successors seen less
+   than once in NODES training bytes are pruned, which bounds the broadcast trie.
 2. A byte is coded in its longest known context. A byte that is new there costs an escape,
    weighted by the number of different successors, and is looked for one byte shorter,
    where successors already ruled out are excluded. All sums that this needs belong to a
    context and its parent, so they are worked out once, and texts only look them up.
-3. Beside it stands a word model with add-0.1 smoothing. Frequent words are looked up in a
-   table of bounded size, all others by a join.
 
-Null and empty texts consist of the end symbol alone. Without training texts each byte is
-as likely as any other. Rows that repeat an id or text are scored one by one.
+Beside it stands a word model with add-0.1 smoothing. Null and empty texts consist of the
+end alone. Without training texts each byte is as likely as any other. Rows that repeat an
+id or text are scored one by one.
 """
 
 from __future__ import annotations
@@ -20,17 +25,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chromalog.llm.repeated_bytes import cuts, pack_names, unpack_names, unpacked
 from chromalog.llm.tasks import held_out, map_texts, read_table
-from chromalog.llm.text import Texts, Words, owners, slices, texts_of, words_of
+from chromalog.llm.text import Texts, Words, mix, owners, texts_of, words_of
 from chromalog.session import materialize
 
-ORDER, NODES, WORDS = 5, 2_000_000, 300_000
-END, END_WORD = 10, 0
+ORDER, NODES = 5, 2_000_000
+#: How many readings the next shorter context weighs, after two words and after one, and
+#: the share of different words that the bytes weigh.
+AFTER_TWO, AFTER_ONE, NEW = 3, 2000, 0.3
+#: Names in a bucket, about.
+BUCKET = 2_000_000
+END, END_WORD = 10, np.uint64(1)
 _LOW = np.arange(256, dtype=np.uint8)
 _LOW[65:91] += 32
 _SLOT_BITS = 21
@@ -70,33 +83,110 @@ def _sum_equal(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
     return key[first], np.add.reduceat(n, first) if len(key) else n
 
 
-def corpus_counts(texts: DataFrame) -> DataFrame:
-    """(word, key, n): occurrences of each word hash (word true) and each gram over all texts."""
+def batches_of(documents: DataFrame, training: Column) -> DataFrame:
+    """Texts in numbered batches, compressed, so that every step sees the same batches."""
+    state = {"n": 0}
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = texts_of(batch.column("text"))
+        state["n"] += 1
+        return pa.record_batch({
+            "batch": [(TaskContext.get().partitionId() << 32) + state["n"]], "ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+            "learn": pa.array([batch.column("learn").to_pylist()], pa.list_(pa.bool_())), "at": pa.array([texts.at.tolist()], pa.list_(pa.int64())),
+            "text": pa.array([zstandard.compress(texts.data.tobytes(), 3)], pa.binary()),
+        })
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("learn"))
+    return map_texts(rows, work, "batch long, ids array<long>, learn array<boolean>, at array<long>, text binary", most=8 << 20)
+
+
+def names_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Names of every token alone, with the one before, and with the two before; each text's first token.
+
+    Words have odd names, the others even ones. Fewer bits of a name take less room.
+    """
+    word = np.insert(words.hash & ~np.uint64(0xFF) | np.uint64(1), words.first[1:], END_WORD)
+    first = words.first + np.arange(len(words.first))
+    before = np.append(END_WORD, word[:-1])
+    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+    # The token before a text's first is the end of another text, so no pair of it matters.
+    last = np.append(END_WORD, pair[:-1])
+    last[first[:-1]] = END_WORD
+    triple = mix(last * np.uint64(0xD1B54A32D192ED03) + word)
+    return np.stack([word, pair & ~np.uint64(0xFFFF), triple & ~np.uint64(0xFFFF)]), first
+
+
+def pack_counts(n: np.ndarray) -> bytes:
+    """Counts byte by byte: the high bytes are mostly zero and compress."""
+    return n.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_counts(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def corpus_counts(texts: DataFrame, buckets: int) -> DataFrame:
+    """(batch, bucket, counts): how often all training texts hold each of a batch's names, in order.
+
+    ``kinds`` and ``tokens`` add up to the different and all training tokens.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                every, first = names_of(words_of(unpacked(row)))
+                learn = np.repeat(np.array(row["learn"], bool), np.diff(first))
+                names, which = np.unique(every, return_inverse=True)
+                n = np.bincount(which.reshape(every.shape)[:, learn].ravel(), minlength=len(names))
+                at = cuts(names, buckets)
+                full = np.flatnonzero(np.diff(at))
+                yield pa.record_batch({
+                    "batch": np.full(len(full), row["batch"]), "bucket": full.astype(np.int32),
+                    "names": pa.array([pack_names(names[at[k] : at[k + 1]]) for k in full], pa.binary()),
+                    "counts": pa.array([pack_counts(n[at[k] : at[k + 1]]) for k in full], pa.binary()),
+                })
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        names = [unpack_names(x) for x in rows["names"]]
+        key, n = _sum_equal(names, [unpack_counts(x) for x in rows["counts"]])
+        word = (key & np.uint64(1)).astype(bool)
+        once = np.arange(len(rows)) == 0
+        return pd.DataFrame({
+            "batch": rows["batch"], "bucket": rows["bucket"], "counts": [pack_counts(n[np.searchsorted(key, x)]) for x in names],
+            "kinds": once * np.count_nonzero(n[word]), "tokens": once * n[word].sum(),
+        })
+
+    named = texts.mapInArrow(count, "batch long, bucket int, names binary, counts binary")
+    return named.groupBy("bucket").applyInPandas(add, "batch long, bucket int, counts binary, kinds long, tokens long")
+
+
+def each_alone(words: Words, some: np.ndarray) -> Words:
+    """The chosen words as texts of one word."""
+    return Words(words.start[some], words.end[some], np.arange(len(some) + 1), words.hash[some])
+
+
+def spellings(texts: DataFrame) -> DataFrame:
+    """(key, n): how often the words of all training texts hold each gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
-        rows = lambda word: pa.record_batch({"word": np.full(len(held[word][0][0]), word), "key": held[word][0][0].view(np.int64), "n": held[word][1][0]})
+        held: tuple[list, list] = [], []
+        rows = lambda: pa.record_batch({"key": held[0][0].view(np.int64), "n": held[1][0]})
         for batch in batches:
-            at = texts_of(batch.column("text")).at
-            for i, j in slices(at):
-                part = texts_of(batch.column("text").slice(i, j - i))
+            for row in batch.to_pylist():
+                part = unpacked(row)
                 words = words_of(part)
-                for word, keys in ((True, words.hash), (False, grams(part, words)[0])):
-                    for store, x in zip(held[word], np.unique(keys, return_counts=True), strict=True):
-                        store.append(x)
-                    if len(held[word][0]) == 6 or sum(map(len, held[word][0])) > 4_000_000:
-                        key, n = _sum_equal(*held[word])
-                        held[word] = [key], [n]
-                        if len(key) > 3_000_000:
-                            yield rows(word)
-                            held[word] = [], []
-        for word in (True, False):
-            if held[word][0]:
-                key, n = _sum_equal(*held[word])
-                held[word] = [key], [n]
-                yield rows(word)
-
-    return texts.select("text").mapInArrow(run, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
+                own = np.flatnonzero(np.repeat(np.array(row["learn"], bool), np.diff(words.first)))
+                _, one, times = np.unique(words.hash[own], return_index=True, return_counts=True)
+                keys, first = grams(part, each_alone(words, own[one]))
+                key, n = _sum_equal([*held[0], keys], [*held[1], np.repeat(times, np.diff(first))])
+                held = [key], [n]
+                if len(key) > 3_000_000:
+                    yield rows()
+                    held = [], []
+        if held[0]:
+            yield rows()
+
+    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 class Trie:
@@ -192,55 +282,51 @@ def learn(grams_seen: DataFrame) -> Trie:
     return Trie(orders[::-1])
 
 
-def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row of ``documents``."""
-    spark = documents.sparkSession
-    seen = materialize(corpus_counts(training))
-    trie = learn(seen.where("not word").select("key", "n"))
-    words = seen.where("word").select("key", "n")
-    ends = training.count()
-    tokens, kinds = (words.agg(F.sum("n"), F.count("*")).first()[i] or 0 for i in (0, 1))
-    tokens, kinds = tokens + ends, kinds + (ends > 0)
-    common = words.where(F.col("n") * WORDS >= tokens).toPandas().sort_values("key")
-    model = spark.sparkContext.broadcast((trie, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
-    floor = float(np.log10(tokens + 0.1 * (kinds + 1)))
-    end = float(np.log10(ends + 0.1)) - floor
-    state = {"rows": 0}
+def score_texts(documents: DataFrame, training: Column) -> DataFrame:
+    """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row.
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        trie, common, counts = model.value
-        texts = texts_of(batch.column("text"))
-        words = words_of(texts)
-        keys, first = grams(texts, words)
-        score = np.add.reduceat(trie.score(keys), first[:-1])
-        doc, hashes = owners(words.first), words.hash.view(np.int64)
-        at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
-        hit = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
-        n = batch.num_rows
-        rare = np.flatnonzero(~hit)
-        state["rows"] += n
-        return pa.record_batch({
-            "row": (TaskContext.get().partitionId() << 36) + state["rows"] - n + np.arange(n), "doc_id": batch.column("doc_id"),
-            "n_tokens": np.diff(words.first) + 1, "known": np.bincount(doc[hit], minlength=n) + (ends > 0),
-            "base": np.bincount(doc[hit], np.log10(counts[at[hit]] + 0.1) - floor, n) + end, "score": score,
-            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, words.first).astype(np.int32), hashes[rare]),
-        })
+    The rows for which ``training`` holds are learned from.
+    """
+    texts = materialize(batches_of(documents, training))
+    trie = documents.sparkSession.sparkContext.broadcast(learn(materialize(spellings(texts))))
+    size = texts.agg(F.sum(F.element_at("at", -1))).first()[0] or 0
+    buckets = max(1, int(size * 0.35 / BUCKET))
+    counts = materialize(corpus_counts(texts, buckets))
+    kinds, tokens = (x or 0 for x in counts.agg(F.sum("kinds"), F.sum("tokens")).first())
+    new = max(NEW * kinds, 1.0)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                part = unpacked(row)
+                words = words_of(part)
+                every, first = names_of(words)
+                names, which = np.unique(every, return_inverse=True)
+                sums = np.concatenate([unpack_counts(x["counts"]) for x in row["found"]]) if row["found"] else np.zeros(len(names), np.int64)
+                one, two, three = sums[which.reshape(every.shape)]
+                # A context was read as often as the words in it; texts start after an end.
+                ends = int(one[-1]) if len(one) else 0
+                after_one, after_two = np.append(ends, one[:-1]), np.append(ends, two[:-1])
+                after_two[first[:-1]] = ends
+                _, some, same = np.unique(words.hash, return_index=True, return_inverse=True)
+                keys, heads = grams(part, each_alone(words, some))
+                spelled = np.add.reduceat(trie.value.score(keys), heads[:-1])[same] if len(some) else np.empty(0)
+                end = trie.value.score(np.array([int.from_bytes(bytes([END] * (ORDER + 1)))], np.uint64))[0]
+                likely = 10 ** np.maximum(np.insert(spelled, words.first[1:], end), -280)
+                likely = (one + new * likely) / (tokens + new)
+                likely = (two + AFTER_ONE * likely) / (after_one + AFTER_ONE)
+                likely = (three + AFTER_TWO * likely) / (after_two + AFTER_TWO)
+                add = lambda x, first=first: np.add.reduceat(x, first[:-1])
+                yield pa.record_batch({
+                    "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": np.diff(first), "n_known": add((one > 0).astype(np.int64)), "train_tokens": np.full(len(first) - 1, tokens),
+                    "base_score": add(np.log10((one + 0.1) / (tokens + 0.1 * (kinds + 1)))), "score": add(np.log10(likely)),
+                })
 
-    kind = "row long, doc_id long, n_tokens long, known long, base double, score double, rare array<long>"
-    scored = materialize(map_texts(documents.select(F.col("doc_id").cast("long"), "text"), work, kind))
-    rest = (
-        scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times")).join(words, "key", "left")
-        .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more"), F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.1) - floor)).alias("rest"))
-    )
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + zero("more")).cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("rest")).alias("base_score"), "score",
-    )
+    found = counts.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("found"))
+    return texts.join(found, "batch", "left").mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents, learned from those outside the held-out tenth."""
-    documents = read_table(spark, folder, "documents")
-    scored = score_texts(documents, documents.where(~held_out("doc_id", 10, 0)))
+    scored = score_texts(read_table(spark, folder, "documents"), ~held_out("doc_id", 10, 0))
     return scored.select("doc_id", held_out("doc_id", 10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

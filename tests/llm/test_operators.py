@@ -135,7 +135,7 @@ def test_probabilities_after_any_context_sum_to_one():
 
 
 def test_word_model_counts_training_tokens(documents, texts):
-    found = text_likelihood.score_texts(documents, documents.where("doc_id < 50")).collect()
+    found = text_likelihood.score_texts(documents, F.expr("doc_id < 50")).collect()
     seen: dict[bytes, int] = {}
     for i, t in texts:
         for w in [*words(t), b""] if i is not None and i < 50 else []:
@@ -217,4 +217,4 @@ def test_empty_tables(spark):
     assert repeated_spans.without_repeats(none).count() == 0
     assert phrase_fingerprints.compare_with_edits(none).count() == 0
     assert packing.pack(none, os.path.join(path, "word_bpe_49k.json")).count() == 0
-    assert text_likelihood.score_texts(none, none).count() == 0
+    assert text_likelihood.score_texts(none, F.lit(True)).count() == 0
