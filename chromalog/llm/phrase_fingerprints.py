@@ -1,12 +1,13 @@
 """Fingerprints of texts from their Lempel-Ziv phrases.
 
-A text is parsed from left to right; each phrase is the shortest run of characters not yet
-in the dictionary, and joins it. Texts that compress well together share phrases, so the
-overlap of their phrase sets tells how alike they are. A fingerprint holds the SIZE
+A text is parsed from left to right, word by word; each phrase is the shortest run of words
+not yet in the dictionary, and joins it. Texts that compress well together share phrases, so
+the overlap of their phrase sets tells how alike they are. A fingerprint holds the SIZE
 smallest phrase hashes; two fingerprints estimate the overlap (0 to 1).
 
-Null and empty texts have an empty fingerprint, which is like another empty one (1) and
-unlike all else (0).
+Words of more than PIECE bytes count as several, so scripts without spaces have phrases too.
+White space doesn't matter. Texts without words have an empty fingerprint, which is like
+another empty one (1) and unlike all else (0).
 """
 
 from __future__ import annotations
@@ -21,41 +22,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chromalog.llm.tasks import read_table
-from chromalog.llm.text import mix, span_hashes
+from chromalog.llm.text import mix, slices, span_hashes, texts_of, words_of
 
-SIZE = 128
+SIZE, PIECE = 128, 16
 #: Documents that are sorted and compared together, about.
 GROUP = 2000
 
 
-def phrases(text: str, seen: set[str], start: int = 0) -> list[int]:
-    """Starts of the phrases of text[start:], and the end of the last; ``seen`` grows by them.
+def phrases(symbols: list[int]) -> dict[int, int]:
+    """Name and end of each phrase; a name depends on the phrase's symbols alone."""
+    seen: dict[int, int] = {}
+    name = 0
+    for i, x in enumerate(symbols, 1):
+        name = (name * 0x9E3779B97F4A7C15 + x) & 0xFFFFFFFFFFFFFFFF
+        if name not in seen:
+            seen[name] = i
+            name = 0
+    return seen
 
-    Every prefix of a phrase is one too, so the search starts from a usual length.
-    """
-    n, cuts, usual = len(text), [start], 5
-    while start < n:
-        end = min(start + usual, n)
-        if text[start:end] in seen:
-            end += 1
-            while end <= n and text[start:end] in seen:
-                end += 1
-            if end > n:  # what is left is a phrase already
-                break
-        else:
-            while end - 1 > start and text[start : end - 1] not in seen:
-                end -= 1
-        seen.add(text[start:end])
-        cuts.append(end)
-        start = end
-    return cuts
-
-
-def signature(text: str, cuts: list[int]) -> np.ndarray:
-    """The smallest hashes of the phrases between the cuts, in order."""
-    codes = mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1))
-    at = np.array(cuts)
-    return np.unique(span_hashes(codes, at[:-1], at[1:], None) >> np.uint64(32))[:SIZE].astype(np.uint32)
+
+def signatures(texts: list[str]) -> list[np.ndarray]:
+    """The smallest phrase hashes of each text, in order."""
+    part = texts_of(pa.array(texts, pa.large_string()))
+    words = words_of(part, fold=False)
+    pieces = -(-(words.end - words.start) // PIECE)
+    at = np.concatenate([[0], np.cumsum(pieces)])
+    start = np.repeat(words.start, pieces) + (np.arange(at[-1]) - np.repeat(at[:-1], pieces)) * PIECE
+    hashes = span_hashes(part.data, start, np.minimum(start + PIECE, np.repeat(words.end, pieces)))
+    first = at[words.first]
+    names = [np.fromiter(phrases(hashes[a:b].tolist()), np.uint64) for a, b in zip(first[:-1], first[1:], strict=True)]
+    return [np.unique(mix(x) >> np.uint64(32))[:SIZE].astype(np.uint32) for x in names]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -95,36 +91,27 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the row before, which waits for its next
+        held = []  # the row before, which waits for its next
         for batch in batches:
-            out = []
-            for doc, text, group, after in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "group", "after")), strict=True):
-                if after and (held is None or held[3] != group):
-                    continue
-                text = text or ""
-                seen: set[str] = set()
-                cuts = phrases(text, seen)
-                mark = signature(text, cuts)
-                if held is not None:
-                    out.append(compared(held, text, mark))
-                held = None if after else (doc, text, (cuts, mark), group)
-            if out:
-                yield pa.RecordBatch.from_pylist(out, FIELDS)
-
-    def compared(row, following: str, next_mark: np.ndarray) -> dict:
-        doc, text, (cuts, mark), _ = row
-        cut = len(text) - len(text) // 3
-        edited = text[:cut] + following[: len(text) // 3]
-        kept = int(np.searchsorted(cuts, cut, "right"))  # phrases up to the edit stay
-        same = cuts[:kept]
-        seen = {text[a:b] for a, b in zip(same[:-1], same[1:], strict=True)}
-        changed = signature(edited, same[:-1] + phrases(edited, seen, same[-1]))
-        return {
-            "doc_id": doc, "n_chars": len(text), "edited_sha256": hashlib.sha256(edited.encode()).hexdigest(), "fingerprint": fingerprint(mark),
-            "edited_fingerprint": fingerprint(changed), "near_edited": likeness(mark, changed), "near_next": likeness(mark, next_mark),
-        }
-
-    return with_next(documents).select("doc_id", "text", "group", "after").mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+            for i, j in slices(texts_of(batch.column("text")).at):
+                part = batch.slice(i, j - i)
+                rows = held + [(doc, text or "", after) for doc, text, after in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "after")), strict=True)]
+                held = rows[-1:]
+                if len(rows) > 1:
+                    yield pa.RecordBatch.from_pylist(compared(rows), FIELDS)
+
+    def compared(rows: list[tuple[int, str, bool]]) -> list[dict]:
+        edited = [a[: len(a) - len(a) // 3] + b[: len(a) // 3] for (_, a, _), (_, b, _) in zip(rows, rows[1:])]
+        marks, changed = signatures([text for _, text, _ in rows]), signatures(edited)
+        return [
+            {
+                "doc_id": doc, "n_chars": len(text), "edited_sha256": hashlib.sha256(edited[i].encode()).hexdigest(), "fingerprint": fingerprint(marks[i]),
+                "edited_fingerprint": fingerprint(changed[i]), "near_edited": likeness(marks[i], changed[i]), "near_next": likeness(marks[i], marks[i + 1]),
+            }
+            for i, (doc, text, after) in enumerate(rows[:-1]) if not after  # the last row of a group is the next group's
+        ]
+
+    return with_next(documents).select("doc_id", "text", "after").mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
 FIELDS = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), *((c, pa.string()) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64())])

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chromalog.llm import (
     decontamination, near_duplicates, packing, phrase_fingerprints, quality, repeated_bytes, repeated_spans, text_likelihood, token_counts, toxicity,
@@ -148,14 +149,13 @@ def test_word_model_counts_training_tokens(documents, texts):
 
 def test_fingerprints(documents, texts):
     for _, text in texts[:40]:
-        plain, start = set(), 0
-        for end in range(1, len(text or "") + 1):
+        symbols, plain, start, ends = [ord(c) for c in text], set(), 0, []
+        for end in range(1, len(symbols) + 1):
             if text[start:end] not in plain:
                 plain.add(text[start:end])
+                ends.append(end)
                 start = end
-        seen: set[str] = set()
-        phrase_fingerprints.phrases(text or "", seen)
-        assert seen == plain
+        assert list(phrase_fingerprints.phrases(symbols).values()) == ends
     found = phrase_fingerprints.compare_with_edits(documents).collect()
     assert len(found) == len(texts)
     marks = {r.doc_id: r.fingerprint for r in found}
