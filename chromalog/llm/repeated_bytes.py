@@ -9,7 +9,7 @@ A suffix sort by difference cover, carried no deeper than the LENGTH bytes that
 3. Only suffixes with a repeated name close enough remain. They are named by their first
    LENGTH bytes, merged from all texts, and sorted; equal neighbours are repeated strings.
 
-Names are 64-bit hashes; a bucket's size stays the same as data grows, and so does the
+Names of strings are 64-bit hashes; a bucket's size stays the same as data grows, and so does the
 chance that two different strings in it share one (about one in ten million). Batches of
 texts exchange sorted arrays of distinct names with the buckets and get a bit back for
 each, so a string found in very many texts counts once a batch. Null and empty texts have
@@ -64,6 +64,11 @@ def sampled(texts: Texts) -> np.ndarray:
     return np.concatenate([a + offsets[: np.searchsorted(offsets, b - a - TUPLE, "right")] for a, b in zip(texts.at[:-1], texts.at[1:], strict=True)] or [np.empty(0, np.int64)])
 
 
+def sample_names(texts: Texts, positions: np.ndarray) -> np.ndarray:
+    """Names of the sampled tuples, cut to 48 bits: one shared by chance only adds a candidate."""
+    return span_hashes(texts.data, positions, positions + TUPLE) & ~np.uint64(0xFFFF)
+
+
 def candidates(texts: Texts, positions: np.ndarray) -> np.ndarray:
     """Suffixes of LENGTH bytes or more with one of ``positions`` less than PERIOD bytes on."""
     change = np.zeros(len(texts.data) + 1, np.int32)
@@ -78,11 +83,11 @@ def candidates(texts: Texts, positions: np.ndarray) -> np.ndarray:
 
 def pack_names(names: np.ndarray) -> bytes:
     """Sorted names as differences, byte by byte: the high bytes are mostly zero and compress."""
-    return np.diff(names, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(np.diff(names, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack_names(raw: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def cuts(names: np.ndarray, buckets: int) -> np.ndarray:
@@ -137,12 +142,12 @@ def without_repeated_bytes(documents: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 part = unpacked(row)
                 at = sampled(part)
-                yield name_rows(row["batch"], *np.unique(span_hashes(part.data, at, at + TUPLE), return_counts=True), few)
+                yield name_rows(row["batch"], *np.unique(sample_names(part, at), return_counts=True), few)
 
     def remaining(row: dict) -> tuple[Texts, np.ndarray, np.ndarray]:
         part = unpacked(row)
         at = sampled(part)
-        names, which = np.unique(span_hashes(part.data, at, at + TUPLE), return_inverse=True)
+        names, which = np.unique(sample_names(part, at), return_inverse=True)
         left = candidates(part, at[marked(names, row["samples"], few)[which]])
         return part, left, span_hashes(part.data, left, left + LENGTH)
 
