@@ -44,6 +44,8 @@ AFTER_TWO, AFTER_ONE, NEW = 3, 2000, 0.3
 #: Names in a bucket, about.
 BUCKET = 2_000_000
 END, END_WORD = 10, np.uint64(1)
+#: Words take the lowest sixteenth of the range of names, about their share of all names.
+WORDS_END = np.uint64(1 << 60)
 _LOW = np.arange(256, dtype=np.uint8)
 _LOW[65:91] += 32
 _SLOT_BITS = 21
@@ -103,9 +105,9 @@ def batches_of(documents: DataFrame, training: Column) -> DataFrame:
 def names_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Names of every token alone, with the one before, and with the two before; each text's first token.
 
-    Words have odd names, the others even ones. Fewer bits of a name take less room.
+    Words have names below WORDS_END, the others above, in fewer bits to take less room.
     """
-    word = np.insert(words.hash & ~np.uint64(0xFF) | np.uint64(1), words.first[1:], END_WORD)
+    word = np.insert(words.hash >> np.uint64(4) | np.uint64(2), words.first[1:], END_WORD)
     first = words.first + np.arange(len(words.first))
     before = np.append(END_WORD, word[:-1])
     pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
@@ -113,16 +115,18 @@ def names_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     last = np.append(END_WORD, pair[:-1])
     last[first[:-1]] = END_WORD
     triple = mix(last * np.uint64(0xD1B54A32D192ED03) + word)
-    return np.stack([word, pair & ~np.uint64(0xFFFF), triple & ~np.uint64(0xFFFF)]), first
+    several = np.stack([pair, triple]) & ~np.uint64(0xFFFF)
+    several[several < WORDS_END] |= WORDS_END
+    return np.vstack([word, several]), first
 
 
 def pack_counts(n: np.ndarray) -> bytes:
     """Counts byte by byte: the high bytes are mostly zero and compress."""
-    return n.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(n.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack_counts(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def corpus_counts(texts: DataFrame, buckets: int) -> DataFrame:
@@ -149,7 +153,7 @@ def corpus_counts(texts: DataFrame, buckets: int) -> DataFrame:
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         names = [unpack_names(x) for x in rows["names"]]
         key, n = _sum_equal(names, [unpack_counts(x) for x in rows["counts"]])
-        word = (key & np.uint64(1)).astype(bool)
+        word = key < WORDS_END
         once = np.arange(len(rows)) == 0
         return pd.DataFrame({
             "batch": rows["batch"], "bucket": rows["bucket"], "counts": [pack_counts(n[np.searchsorted(key, x)]) for x in names],
