@@ -33,8 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromalog.llm.repeated_bytes import cuts, pack_names, unpack_names, unpacked
-from chromalog.llm.tasks import held_out, map_texts, read_table
-from chromalog.llm.text import Texts, Words, mix, owners, texts_of, words_of
+from chromalog.llm.tasks import held_out, read_table
+from chromalog.llm.text import Texts, Words, mix, owners, slices, texts_of, words_of
 from chromalog.session import materialize
 
 ORDER, NODES = 5, 2_000_000
@@ -43,6 +43,7 @@ ORDER, NODES = 5, 2_000_000
 AFTER_TWO, AFTER_ONE, NEW = 3, 2000, 0.3
 #: Names in a bucket, about.
 BUCKET = 2_000_000
+BATCH = 8 << 20
 END, END_WORD = 10, np.uint64(1)
 #: Words take the lowest sixteenth of the range of names, about their share of all names.
 WORDS_END = np.uint64(1 << 60)
@@ -86,20 +87,35 @@ def _sum_equal(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
 
 
 def batches_of(documents: DataFrame, training: Column) -> DataFrame:
-    """Texts in numbered batches, compressed, so that every step sees the same batches."""
-    state = {"n": 0}
+    """Texts in numbered batches, compressed, so that every step sees the same batches.
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = texts_of(batch.column("text"))
-        state["n"] += 1
+    A batch has BATCH bytes of texts or more: the larger it is, the fewer names are shuffled.
+    """
+
+    def packed(held: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        texts = texts_of(rows.column("text").cast(pa.large_string()))
         return pa.record_batch({
-            "batch": [(TaskContext.get().partitionId() << 32) + state["n"]], "ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-            "learn": pa.array([batch.column("learn").to_pylist()], pa.list_(pa.bool_())), "at": pa.array([texts.at.tolist()], pa.list_(pa.int64())),
+            "batch": [(TaskContext.get().partitionId() << 32) + number], "ids": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+            "learn": pa.array([rows.column("learn").to_pylist()], pa.list_(pa.bool_())), "at": pa.array([texts.at.tolist()], pa.list_(pa.int64())),
             "text": pa.array([zstandard.compress(texts.data.tobytes(), 3)], pa.binary()),
         })
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, number = [], 0, 0
+        for batch in batches:
+            at = texts_of(batch.column("text")).at
+            for i, j in slices(at):
+                held.append(batch.slice(i, j - i))
+                size += at[j] - at[i]
+                if size >= BATCH:
+                    yield packed(held, number)
+                    held, size, number = [], 0, number + 1
+        if held:
+            yield packed(held, number)
+
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("learn"))
-    return map_texts(rows, work, "batch long, ids array<long>, learn array<boolean>, at array<long>, text binary", most=8 << 20)
+    return rows.mapInArrow(run, "batch long, ids array<long>, learn array<boolean>, at array<long>, text binary")
 
 
 def names_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
