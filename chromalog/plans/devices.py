@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromalog.operators import bursts as bu
-from chromalog.plans.measurements import folder_tag
-from chromalog.session import output_path
+from chromalog.plans.log_store import folder_tag
+from chromalog.session import materialize, output_path
 from chromalog.sources import captures as cp
 from chromalog.sources import dumps as dp
 from chromalog.sources import frames as fr
@@ -21,6 +21,11 @@ DECODED_COLUMNS = ["frame_id", "device_id", "received_at", "ambient", "R", "G",
                    "reason"]
 
 
+def set_aside(rows: DataFrame, name: str, folder: str) -> None:
+    """Store input that a job cannot use, with the reason, below ``rejected/<name>``."""
+    rows.write.mode("overwrite").parquet(output_path(rows.sparkSession, "rejected", name, folder_tag(folder)))
+
+
 # --- serial reading frames -------------------------------------------------------
 
 
@@ -30,15 +35,15 @@ def decoded_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_reading_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode archived replies; write good readings and rejected frames separately."""
-    tag = folder_tag(folder)
-    decoded = decoded_frames(spark, folder)
-    good, bad = output_path(spark, "frames", tag), output_path(spark, "frame_rejects", tag)
-    decoded.filter(F.col("reason").isNull()).write.mode("overwrite").parquet(good)
-    raw = read_table(spark, folder, "reading_frames")
-    (raw.join(decoded.filter(F.col("reason").isNotNull()).select("frame_id", "reason"),
-              "frame_id").write.mode("overwrite").parquet(bad))
-    return decoded
+    """Decode archived replies once, stored apart as good and rejected; rejected ones keep their bytes."""
+    raw = read_table(spark, folder, "reading_frames").withColumn("frame", F.col("payload"))
+    rejected = F.col("reason").isNotNull()
+    rows = fr.decode_reading_frames(raw).select(
+        *DECODED_COLUMNS, F.when(rejected, F.col("frame")).alias("frame"), rejected.alias("rejected"))
+    path = output_path(spark, "frames", folder_tag(folder))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("rejected").parquet(path))
+    return spark.read.schema(rows.schema).parquet(path).select(*DECODED_COLUMNS)
 
 
 def frame_health_by_device(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +67,10 @@ def waveform_frame_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_waveforms(spark: SparkSession, folder: str) -> DataFrame:
-    return fr.decode_waveforms(read_table(spark, folder, "waveform_frames"))
+    """Samples of all valid waveform frames; invalid frames are set aside with the reason."""
+    frames = read_table(spark, folder, "waveform_frames")
+    set_aside(fr.invalid_waveforms(frames), "waveforms", folder)
+    return fr.decode_waveforms(frames)
 
 
 def waveform_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +92,10 @@ def dump_burst_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_capture_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return cp.flatten_capture_batches(read_table(spark, folder, "capture_batches"))
+    """One row per reading; captures with missing or unequal arrays are also listed apart."""
+    captures = read_table(spark, folder, "capture_batches")
+    set_aside(cp.capture_array_issues(captures), "captures", folder)
+    return cp.flatten_capture_batches(captures)
 
 
 def capture_spread(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +103,7 @@ def capture_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_traces(spark: SparkSession, folder: str) -> DataFrame:
-    return cp.channel_traces(flatten_capture_batches(spark, folder))
+    return cp.channel_traces(cp.flatten_capture_batches(read_table(spark, folder, "capture_batches")))
 
 
 # --- ADC bursts ----------------------------------------------------------------------
@@ -103,7 +114,10 @@ def burst_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_from_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    return bu.readings_from_bursts(burst_means(spark, folder))
+    """Readings with all four bursts; those that lack one are listed apart with the bursts they have."""
+    means = materialize(burst_means(spark, folder))
+    set_aside(bu.readings_missing_bursts(means), "bursts", folder)
+    return bu.readings_from_bursts(means)
 
 
 # --- The same results in SQL (DuckDB). ---------------------------------------------

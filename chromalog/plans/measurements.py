@@ -10,9 +10,6 @@ the two.
 
 from __future__ import annotations
 
-import hashlib
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,72 +22,33 @@ from chromalog.operators import weights as wt
 from chromalog.operators.quantiles import approx_quantiles, exact_quantiles
 from chromalog.operators.splits import range_split as _range_split
 from chromalog.operators.splits import stratified_split as _stratified_split
+from chromalog.plans.log_store import batches, folder_tag, parsed_log, readings
 from chromalog.schema import BATCH_KEY, CONDITION, MEASURED, READING_COLUMNS
-from chromalog.session import materialize, output_path
+from chromalog.session import output_path
 from chromalog.sources import sensor_log as sl
 from chromalog.sources.tables import read_table
 
-# --- shared inputs -----------------------------------------------------------
-
-
-def folder_tag(folder: str) -> str:
-    """Stable short name for an input folder, so outputs of different inputs never mix."""
-    base = posixpath.basename(folder.rstrip("/")) or "root"
-    return f"{base}-{hashlib.sha1(folder.encode()).hexdigest()[:8]}"
-
-
-def raw_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sensor_log")
-
-
-def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean readings, one per distinct accepted log row."""
-    return sl.clean_readings(raw_log(spark, folder))
-
-
-def batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch table: means, spreads, counts and standard uncertainties."""
-    return bt.summarise_batches(readings(spark, folder))
-
-
 def uncertain_batches(spark: SparkSession, folder: str, with_ambient: bool = False) -> DataFrame:
     """Batch table with every propagated term and ``u_sample``."""
     return un.with_uncertainty_terms(batches(spark, folder), with_ambient)
 
 
-def parsed_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct raw row: parsed values, rejection reason, copy count."""
-    raw = raw_log(spark, folder).select(*sl.RAW_FIELDS)
-    counted = raw.groupBy(*sl.RAW_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
-    return sl.parse_log(counted, keep=("copies",))
-
-
 # --- ingest ------------------------------------------------------------------
 
 
 def ingest_sensor_log(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw text log into the typed, clean readings table shared by later jobs.
 
-    Writes the readings partitioned by session and the rejected rows to a
-    quarantine table.  Both writes replace what an earlier run of the same input
-    wrote, so a rerun or a restart after a failure never adds a row twice.
+    Replaces what an earlier run of the same input wrote, so a rerun or a restart
+    after a failure never adds a row twice.  Rejected rows are kept beside the
+    readings (see :func:`quarantine_sensor_log`).
     """
-    tag = folder_tag(folder)
-    out = output_path(spark, "readings", tag)
-    # One scan and one de-duplicating aggregate feed both outputs.
-    parsed = materialize(parsed_copies(spark, folder))
-    sl.write_clean_readings(parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS), out)
-    (parsed.filter(F.col("reason").isNotNull())
-     .select(sl.raw_line("raw_").alias("raw_line"), "reason", "copies")
-     .write.mode("overwrite").parquet(output_path(spark, "quarantine", tag)))
-    return sl.read_clean_readings(spark, out)
+    return readings(spark, folder, rebuild=True)
 
 
 def quarantine_sensor_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw row that ingest rejects, with the first rule it fails."""
-    path = output_path(spark, "quarantine", folder_tag(folder))
-    sl.rejected_rows(raw_log(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.schema(sl.QUARANTINE_SCHEMA).parquet(path)
+    return parsed_log(spark, folder).filter("NOT accepted").select("raw_line", "reason", "copies")
 
 
 def export_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,12 +64,7 @@ def export_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarise_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce readings to the shared batch table and persist it, partitioned by session."""
-    path = output_path(spark, "batches", folder_tag(folder))
-    rows = batches(spark, folder)
-    # A full rebuild: static overwrite also removes sessions that left the log.
-    (rows.hint("rebalance", F.col("session_id")).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("session_id").parquet(path))
-    return spark.read.schema(rows.schema).parquet(path).select(*bt.SUMMARY_COLUMNS)
+    return batches(spark, folder, rebuild=True)
 
 
 def batch_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,8 +200,7 @@ def range_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def curve_points(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct log rows whose label and numbers parse; no physical filter."""
-    parsed = sl.parse_log(sl.distinct_log(raw_log(spark, folder)))
-    return parsed.filter(F.col("reason").isNull() | (F.col("reason") == "non_physical"))
+    return parsed_log(spark, folder).filter(F.col("reason").isNull() | (F.col("reason") == "non_physical"))
 
 
 def response_curves(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,12 +278,11 @@ def daily_capture_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ql.capture_quality_report(parsed_copies(spark, folder), batches(spark, folder))
+    return ql.capture_quality_report(parsed_log(spark, folder), batches(spark, folder))
 
 
 def repeated_rows_report(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = parsed_copies(spark, folder).filter(F.col("reason").isNull())
-    return ql.repeated_rows_report(accepted)
+    return ql.repeated_rows_report(parsed_log(spark, folder).filter("accepted"))
 
 
 def expanded_uncertainty(spark: SparkSession, folder: str, k: float = ql.COVERAGE_95) -> DataFrame:

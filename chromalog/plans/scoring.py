@@ -9,7 +9,7 @@ from chromalog.operators import live as lv
 from chromalog.operators import models as md
 from chromalog.operators.features import MEAN_NAMES
 from chromalog.plans.live import live_readings
-from chromalog.plans.measurements import batches, folder_tag
+from chromalog.plans.log_store import batches, folder_tag
 from chromalog.plans.training import PRESETS, load_recipe_bundle, run_recipe
 from chromalog.schema import BATCH_KEY
 from chromalog.session import output_path

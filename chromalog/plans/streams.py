@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chromalog.operators import live as lv
 from chromalog.operators import models as md
-from chromalog.plans.measurements import folder_tag
+from chromalog.plans.log_store import folder_tag
 from chromalog.plans.scoring import CASCADE_COLOUR, CASCADE_DISTANCE, LIVE_NAMES
 from chromalog.plans.training import load_recipe_bundle
 from chromalog.session import output_path

@@ -28,7 +28,7 @@ from chromalog.operators import weights as wt
 from chromalog.operators.batches import batch_stats
 from chromalog.operators.features import MEAN_NAMES, ROW_NAMES, one_hot_columns
 from chromalog.operators.splits import stratified_split
-from chromalog.plans.measurements import folder_tag, readings
+from chromalog.plans.log_store import folder_tag, readings
 from chromalog.schema import BATCH_KEY, READING_COLUMNS
 from chromalog.session import materialize, output_path
 from chromalog.sources.bundle import Bundle, Manifest, bundle_exists, load_bundle, save_bundle
@@ -97,7 +97,7 @@ class TrainingResult:
     recipe: Recipe
     bundle: Bundle
     held_out: DataFrame        # key columns, label, predictions (and weight)
-    path: str | None
+    path: str                  # folder of the reports, and of the bundle if the recipe keeps it
 
 
 def _in_band(df: DataFrame, recipe: Recipe) -> DataFrame:
@@ -184,17 +184,15 @@ def run_recipe(spark: SparkSession, folder: str, recipe: Recipe, test_share: flo
         held_out = md.predict_class(test, bundle, keep)
     else:
         held_out = md.predict_distance(test, bundle, keep)
-    path = None
+    path = save_to or output_path(spark, "models", recipe.name, folder_tag(folder))
     if recipe.save:
-        path = save_to or output_path(spark, "models", recipe.name, folder_tag(folder))
         save_bundle(spark, bundle, path)
-        write_reports(held_out, recipe, path, units if weight else None)
+    write_reports(held_out, recipe, path, units)
     return TrainingResult(recipe, bundle, held_out, path)
 
 
-def write_reports(held_out: DataFrame, recipe: Recipe, path: str,
-                  weighted: DataFrame | None = None) -> None:
-    """Evaluation tables of the held-out units, stored beside the bundle."""
+def write_reports(held_out: DataFrame, recipe: Recipe, path: str, units: DataFrame) -> None:
+    """Evaluation tables of the held-out units and what each side of the split covers."""
     scored = held_out.withColumn("split", F.lit("test"))
     if recipe.task == "class":
         reports = {"accuracy": ev.accuracy(scored),
@@ -203,8 +201,9 @@ def write_reports(held_out: DataFrame, recipe: Recipe, path: str,
     else:
         reports = {"regression_metrics": ev.regression_metrics(scored),
                    "exceedance": ev.distance_exceedance(scored)}
-    if weighted is not None:
-        reports["weight_summary"] = wt.weight_summary(weighted)
+    reports["split_coverage"] = ev.split_coverage(units)
+    if recipe.weights:
+        reports["weight_summary"] = wt.weight_summary(units)
     for name, df in reports.items():
         df.write.mode("overwrite").parquet(posixpath.join(path, "reports", name))
 

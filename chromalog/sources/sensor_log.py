@@ -21,6 +21,9 @@ from chromalog.functions.parse import (MISSING_LABELS, clean_label, epoch_to_tim
                                        sql_label, sql_number, sql_trimmed, trimmed)
 from chromalog.schema import HEADER_CURRENT, HEADER_TARGET, RAW_FIELDS, READING_COLUMNS
 
+#: How exported labels spell line breaks; the sign that starts a code comes first.
+LINE_BREAKS = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
 RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in RAW_FIELDS])
 
 READINGS_SCHEMA = T.StructType([
@@ -38,8 +41,6 @@ READINGS_SCHEMA = T.StructType([
     T.StructField("total", T.DoubleType()),
 ])
 
-QUARANTINE_SCHEMA = "raw_line string, reason string, copies bigint"
-
 
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless 12-column capture log files as text, named by position.
@@ -128,19 +129,6 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
             .select(raw_line("raw_").alias("raw_line"), "reason", "copies"))
 
 
-def write_clean_readings(readings: DataFrame, path: str) -> None:
-    """Persist readings partitioned by session; a rerun replaces, never appends twice."""
-    # Rows of a session are written together; a full rebuild drops sessions that left the log.
-    (readings.hint("rebalance", F.col("session_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("session_id").parquet(path))
-
-
-def read_clean_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Readings written by :func:`write_clean_readings`, in the readings column order."""
-    return spark.read.schema(READINGS_SCHEMA).parquet(path).select(*READING_COLUMNS)
-
-
 def export_readings_csv(readings: DataFrame, path: str, mode: str = "append") -> None:
     """Write readings as a headerless 12-column text log, partitioned by session.
 
@@ -148,6 +136,8 @@ def export_readings_csv(readings: DataFrame, path: str, mode: str = "append") ->
     (epoch seconds first) so :func:`read_log_csv` reads it like a capture log;
     the folder ``session=<id>`` only routes files.  NULLs are empty fields and
     numbers are written with enough digits to read back to the same double.
+    Line breaks in labels become ``%0A`` and ``%0D`` (and ``%`` becomes ``%25``),
+    so a row never spans lines and large files can be split.
     ``append`` adds new files and leaves earlier ones alone.
     """
     seconds = F.unix_micros("event_time") / F.lit(1_000_000.0)
@@ -156,7 +146,7 @@ def export_readings_csv(readings: DataFrame, path: str, mode: str = "append") ->
         "session_id": F.col("session_id").cast("string"),
         "repeat_id": F.col("repeat_id").cast("string"),
         "distance_mm": _num(F.col("distance_mm")),
-        "target_id": F.col("target_id"),
+        "target_id": _swap(F.col("target_id"), LINE_BREAKS),
         "current_uA": _num(F.col("current_uA")),
         "sample_index": F.col("sample_index").cast("string"),
     }
@@ -166,7 +156,7 @@ def export_readings_csv(readings: DataFrame, path: str, mode: str = "append") ->
                           F.col("session_id").alias("session"))
     # The writer trims white space (and control characters) by default; keep
     # every value exactly as stored.
-    (out.write.mode(mode).partitionBy("session").option("header", "false")
+    (out.write.mode(mode).partitionBy("session").option("header", "false").option("escape", '"')
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
@@ -174,9 +164,16 @@ def export_readings_csv(readings: DataFrame, path: str, mode: str = "append") ->
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw fields of an exported text log (all session folders)."""
-    raw = (spark.read.schema(RAW_SCHEMA).option("header", "false")
+    raw = (spark.read.schema(RAW_SCHEMA).option("header", "false").option("escape", '"')
            .option("recursiveFileLookup", "true").csv(path))
-    return raw.select(*RAW_FIELDS)
+    back = [(code, char) for char, code in reversed(LINE_BREAKS)]
+    return raw.withColumn("target_id", _swap(F.col("target_id"), back)).select(*RAW_FIELDS)
+
+
+def _swap(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _num(c: Column) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from chromalog.operators import models as md
 from chromalog.operators.features import MEAN_NAMES
 from chromalog.plans import training as tr
-from chromalog.plans.measurements import batches
+from chromalog.plans.log_store import batches
 from chromalog.schema import BATCH_KEY
 from chromalog.sources.bundle import load_bundle
 from tests.conftest import data_dir
