@@ -22,7 +22,7 @@ id or text are scored one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -118,6 +118,17 @@ def batches_of(documents: DataFrame, training: Column) -> DataFrame:
     return rows.mapInArrow(run, "batch long, ids array<long>, learn array<boolean>, at array<long>, text binary")
 
 
+def each_row(work: Callable[[dict], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``work`` to one row after another; what it used is free before the next row is unpacked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                yield work(batch.slice(i, 1).to_pylist()[0])
+
+    return run
+
+
 def names_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Names of every token alone, with the one before, and with the two before; each text's first token.
 
@@ -151,20 +162,18 @@ def corpus_counts(texts: DataFrame, buckets: int) -> DataFrame:
     ``kinds`` and ``tokens`` add up to the different and all training tokens.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                every, first = names_of(words_of(unpacked(row)))
-                learn = np.repeat(np.array(row["learn"], bool), np.diff(first))
-                names, which = np.unique(every, return_inverse=True)
-                n = np.bincount(which.reshape(every.shape)[:, learn].ravel(), minlength=len(names))
-                at = cuts(names, buckets)
-                full = np.flatnonzero(np.diff(at))
-                yield pa.record_batch({
-                    "batch": np.full(len(full), row["batch"]), "bucket": full.astype(np.int32),
-                    "names": pa.array([pack_names(names[at[k] : at[k + 1]]) for k in full], pa.binary()),
-                    "counts": pa.array([pack_counts(n[at[k] : at[k + 1]]) for k in full], pa.binary()),
-                })
+    def count(row: dict) -> pa.RecordBatch:
+        every, first = names_of(words_of(unpacked(row)))
+        learn = np.repeat(np.array(row["learn"], bool), np.diff(first))
+        names, which = np.unique(every, return_inverse=True)
+        n = np.bincount(which.reshape(every.shape)[:, learn].ravel(), minlength=len(names))
+        at = cuts(names, buckets)
+        full = np.flatnonzero(np.diff(at))
+        return pa.record_batch({
+            "batch": np.full(len(full), row["batch"]), "bucket": full.astype(np.int32),
+            "names": pa.array([pack_names(names[at[k] : at[k + 1]]) for k in full], pa.binary()),
+            "counts": pa.array([pack_counts(n[at[k] : at[k + 1]]) for k in full], pa.binary()),
+        })
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         names = [unpack_names(x) for x in rows["names"]]
@@ -176,7 +185,7 @@ def corpus_counts(texts: DataFrame, buckets: int) -> DataFrame:
             "kinds": once * np.count_nonzero(n[word]), "tokens": once * n[word].sum(),
         })
 
-    named = texts.mapInArrow(count, "batch long, bucket int, names binary, counts binary")
+    named = texts.mapInArrow(each_row(count), "batch long, bucket int, names binary, counts binary")
     return named.groupBy("bucket").applyInPandas(add, "batch long, bucket int, counts binary, kinds long, tokens long")
 
 
@@ -302,6 +311,14 @@ def learn(grams_seen: DataFrame) -> Trie:
     return Trie(orders[::-1])
 
 
+def counts_of(words: Words, found: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Corpus counts of every token alone, with the one before, and with the two before; each text's first token."""
+    every, first = names_of(words)
+    names, which = np.unique(every, return_inverse=True)
+    sums = np.concatenate([unpack_counts(x["counts"]) for x in found]) if found else np.zeros(len(names), np.int64)
+    return sums[which.reshape(every.shape)], first
+
+
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row.
 
@@ -315,35 +332,30 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     kinds, tokens = (x or 0 for x in counts.agg(F.sum("kinds"), F.sum("tokens")).first())
     new = max(NEW * kinds, 1.0)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                part = unpacked(row)
-                words = words_of(part)
-                every, first = names_of(words)
-                names, which = np.unique(every, return_inverse=True)
-                sums = np.concatenate([unpack_counts(x["counts"]) for x in row["found"]]) if row["found"] else np.zeros(len(names), np.int64)
-                one, two, three = sums[which.reshape(every.shape)]
-                # A context was read as often as the words in it; texts start after an end.
-                ends = int(one[-1]) if len(one) else 0
-                after_one, after_two = np.append(ends, one[:-1]), np.append(ends, two[:-1])
-                after_two[first[:-1]] = ends
-                _, some, same = np.unique(words.hash, return_index=True, return_inverse=True)
-                keys, heads = grams(part, each_alone(words, some))
-                spelled = np.add.reduceat(trie.value.score(keys), heads[:-1])[same] if len(some) else np.empty(0)
-                end = trie.value.score(np.array([int.from_bytes(bytes([END] * (ORDER + 1)))], np.uint64))[0]
-                likely = 10 ** np.maximum(np.insert(spelled, words.first[1:], end), -280)
-                likely = (one + new * likely) / (tokens + new)
-                likely = (two + AFTER_ONE * likely) / (after_one + AFTER_ONE)
-                likely = (three + AFTER_TWO * likely) / (after_two + AFTER_TWO)
-                add = lambda x, first=first: np.add.reduceat(x, first[:-1])
-                yield pa.record_batch({
-                    "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": np.diff(first), "n_known": add((one > 0).astype(np.int64)), "train_tokens": np.full(len(first) - 1, tokens),
-                    "base_score": add(np.log10((one + 0.1) / (tokens + 0.1 * (kinds + 1)))), "score": add(np.log10(likely)),
-                })
+    def score(row: dict) -> pa.RecordBatch:
+        part = unpacked(row)
+        words = words_of(part)
+        (one, two, three), first = counts_of(words, row["found"])
+        # A context was read as often as the words in it; texts start after an end.
+        ends = int(one[-1]) if len(one) else 0
+        after_one, after_two = np.append(ends, one[:-1]), np.append(ends, two[:-1])
+        after_two[first[:-1]] = ends
+        _, some, same = np.unique(words.hash, return_index=True, return_inverse=True)
+        keys, heads = grams(part, each_alone(words, some))
+        spelled = np.add.reduceat(trie.value.score(keys), heads[:-1])[same] if len(some) else np.empty(0)
+        end = trie.value.score(np.array([int.from_bytes(bytes([END] * (ORDER + 1)))], np.uint64))[0]
+        likely = 10 ** np.maximum(np.insert(spelled, words.first[1:], end), -280)
+        likely = (one + new * likely) / (tokens + new)
+        likely = (two + AFTER_ONE * likely) / (after_one + AFTER_ONE)
+        likely = (three + AFTER_TWO * likely) / (after_two + AFTER_TWO)
+        add = lambda x: np.add.reduceat(x, first[:-1])
+        return pa.record_batch({
+            "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": np.diff(first), "n_known": add((one > 0).astype(np.int64)), "train_tokens": np.full(len(first) - 1, tokens),
+            "base_score": add(np.log10((one + 0.1) / (tokens + 0.1 * (kinds + 1)))), "score": add(np.log10(likely)),
+        })
 
     found = counts.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("found"))
-    return texts.join(found, "batch", "left").mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return texts.join(found, "batch", "left").mapInArrow(each_row(score), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
