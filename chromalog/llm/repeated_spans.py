@@ -2,11 +2,15 @@
 
 1. A sentence ends at a full stop, question or exclamation mark before white space, or at
    a line break. One of more than PIECE_WORDS words counts as several.
-2. From every sentence on, and up to every sentence, the shortest run of at least
-   SENTENCES sentences and SPAN_WORDS words is hashed. Any repeated passage of
-   whole sentences that holds such a run is thus covered up to both its ends.
-3. Runs are joined on their hash over all documents. The occurrence in the smallest doc_id
-   stays (the first one there); sentences under any other are removed.
+2. Runs begin at sentences, and also inside those of more than CUT_WORDS words: at each word
+   whose hash is the lowest of CUT_WORDS neighbours. Runs of equal passages thus begin at
+   equal words, wherever in a sentence the passages do.
+3. RUN_WORDS words from every such word on are hashed, and from every sentence on, and up to
+   every sentence, the shortest run of SENTENCES sentences and SPAN_WORDS words. Every
+   repeated passage of CUT_WORDS + RUN_WORDS words holds such a run. One of whole sentences
+   is covered up to both its ends, others up to a few words from them.
+4. Runs are joined on their hash over all documents. The occurrence in the smallest doc_id
+   stays (the first one there); words under any other are removed.
 
 Case and white space don't matter. Null and empty texts have no runs and stay as they are.
 Rows that repeat a doc_id and text count as one occurrence.
@@ -20,45 +24,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromalog.llm.tasks import map_texts, read_table
-from chromalog.llm.text import Texts, owners, span_hashes, texts_of, words_of
+from chromalog.llm.text import Texts, Words, owners, span_hashes, texts_of, words_of
 from chromalog.session import materialize
 
 SENTENCES, SPAN_WORDS, PIECE_WORDS = 3, 15, 16
+CUT_WORDS = 10
+#: As many words as the shortest sentence that counts as SENTENCES.
+RUN_WORDS = (SENTENCES - 1) * PIECE_WORDS + 1
 
 
-def sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end word, and text of each sentence, and the words' hashes, with byte positions."""
-    words = words_of(texts)
+def sentences(texts: Texts, words: Words) -> np.ndarray:
+    """First word of each sentence."""
     n = len(words.start)
     ends = np.zeros(n, bool)
-    if n:
-        ends[words.first[1:][np.diff(words.first) > 0] - 1] = True
-        ends |= np.isin(texts.data[words.end - 1], np.frombuffer(b".?!", np.uint8))
-        lines = np.cumsum(texts.data == 10)
-        ends[:-1] |= lines[words.start[1:]] != lines[words.end[:-1] - 1]
-    begin = np.flatnonzero(np.append(True, ends[:-1])) if n else np.empty(0, np.int64)
-    within = np.arange(n) - np.repeat(begin, np.diff(np.append(begin, n)))
-    begin = np.flatnonzero(within % PIECE_WORDS == 0)
-    return begin, np.append(begin[1:], n).astype(np.int64), owners(words.first)[begin], words
+    ends[words.first[1:][np.diff(words.first) > 0] - 1] = True
+    ends |= np.isin(texts.data[words.end - 1], np.frombuffer(b".?!", np.uint8))
+    lines = np.cumsum(texts.data == 10)
+    ends[:-1] |= lines[words.start[1:]] != lines[words.end[:-1] - 1]
+    return np.flatnonzero(np.append(True, ends[:-1]))
+
+
+def places(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The given starts and, where ``width`` values hold none, the lowest of them."""
+    if len(hashes) < width:
+        return starts
+    order = hashes.copy()
+    order[starts] = 0
+    near = np.lib.stride_tricks.sliding_window_view(order, width)
+    return np.union1d(starts, np.arange(len(near)) + near.argmin(axis=1))
 
 
 def runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, first byte, end byte and hash of every run to compare."""
-    begin, end, doc, words = sentences(texts)
-    n = len(begin)
+    words = words_of(texts)
+    n = len(words.start)
     if not n:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    # Shortest run from sentence i on, and up to sentence j; both must stay in one text.
-    at = np.arange(n)
-    last = np.maximum(at + SENTENCES - 1, np.searchsorted(end, begin + SPAN_WORDS))
-    first = np.minimum(at - SENTENCES + 1, np.searchsorted(begin, end - SPAN_WORDS, "right") - 1)
-    pairs = np.concatenate([np.stack([at, last], 1), np.stack([first, at], 1)])
-    pairs = pairs[(pairs[:, 0] >= 0) & (pairs[:, 1] < n)]
-    pairs = pairs[doc[pairs[:, 0]] == doc[pairs[:, 1]]]
-    code = np.unique(pairs[:, 0] * n + pairs[:, 1])
-    i, j = code // n, code % n
+    starts = sentences(texts, words)
+    stops = np.append(starts[1:], n)
+    begin = places(words.hash, starts, CUT_WORDS)
+    # Whole sentences from each one on, and up to each one; n + 1 and -1 where there are too few.
+    count = np.append(0, np.cumsum(-(-(stops - starts) // PIECE_WORDS)))
+    last = np.maximum(np.searchsorted(count[1:], count[:-1] + SENTENCES), np.searchsorted(stops, starts + SPAN_WORDS))
+    first = np.minimum(np.searchsorted(count[:-1], count[1:] - SENTENCES, "right"), np.searchsorted(starts, stops - SPAN_WORDS, "right")) - 1
+    last, first = np.append(stops, n + 1)[last], np.append(starts, -1)[first]
+    short = last < starts + RUN_WORDS
+    i = np.concatenate([begin, starts[short], np.maximum(stops - RUN_WORDS, first)])
+    j = np.concatenate([begin + RUN_WORDS, last[short], stops])
+    there = (i >= 0) & (j <= n)
+    code = np.unique(i[there] * (n + 1) + j[there])
+    i, j = code // (n + 1), code % (n + 1)
+    doc = owners(words.first)
+    one = doc[i] == doc[j - 1]
+    i, j = i[one], j[one]
     owner = doc[i]
-    return owner, words.start[begin[i]] - texts.at[owner], words.end[end[j] - 1] - texts.at[owner], span_hashes(words.hash, begin[i], end[j], None)
+    return owner, words.start[i] - texts.at[owner], words.end[j - 1] - texts.at[owner], span_hashes(words.hash, i, j, None)
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows`` from the shared checkpoint folder. Their shuffle files, larger than the texts, go at once."""
+    conf, key = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return materialize(rows.select("*"))
+    finally:
+        conf.set(key, before)
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
@@ -76,12 +107,12 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     found = map_texts(documents.select("doc_id", "row", "text"), work, "run long, doc_id long, row long, start int, end int")
     place = F.struct("doc_id", "row", "start")
     first = found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("run", "first")
-    later = found.join(first, "run").where(place != F.col("first"))
+    later = found.join(settled(first), "run").where(place != F.col("first"))
     return later.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
 def without_repeats(documents: DataFrame, removed: str = "removed_bytes") -> DataFrame:
-    """All rows and columns, the text without its repeated sentences, and how many bytes went."""
+    """All rows and columns, the text without its repeated passages, and how many bytes went."""
     rows = documents.withColumn("row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
     ranges = repeated_ranges(rows.withColumn("doc_id", F.col("doc_id").cast("long")))
     names = documents.columns
@@ -101,7 +132,7 @@ def without_repeats(documents: DataFrame, removed: str = "removed_bytes") -> Dat
         return pa.RecordBatch.from_arrays([*columns, pa.array(n)], [*names, removed])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return map_texts(rows.join(materialize(ranges), "row", "left").select(*names, "ranges"), cut, f"{fields}, `{removed}` long")
+    return map_texts(rows.join(settled(ranges), "row", "left").select(*names, "ranges"), cut, f"{fields}, `{removed}` long")
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

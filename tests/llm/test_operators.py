@@ -103,6 +103,23 @@ def test_later_copies_of_a_passage_go(spark):
     assert found[9].text is None and found[10].text == ""
 
 
+@pytest.mark.parametrize("mark", ["", "."])
+def test_copies_that_begin_inside_a_sentence_go(spark, mark):
+    rng = random.Random(6)
+    some = lambda n: [f"w{rng.randrange(10**9)}" + (mark if rng.random() < 0.07 else "") for _ in range(n)]
+    rows, shared = [], {}
+    for k in range(100):
+        passage = some(55)
+        for i in (2 * k, 2 * k + 1):
+            before, after = some(rng.randrange(60)), some(rng.randrange(60))
+            rows.append((i, " ".join([*before, *passage, *after]), 1, "b", None))
+            shared[i] = set(passage)
+    found = {r.doc_id: r.text for r in repeated_spans.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, text, *_ in rows:
+        gone = set(text.split()) - set(found[i].split())
+        assert gone <= shared[i] and (len(gone) >= repeated_spans.RUN_WORDS if i % 2 else not gone)
+
+
 def test_leaks_and_edited_leaks_are_found(spark):
     rng = random.Random(2)
     noun = lambda: "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(4))
