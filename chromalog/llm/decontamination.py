@@ -1,10 +1,10 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
-1. Benchmark items become TF-IDF vectors over their words, weighted by how many documents
-   hold each word. Items are taken in blocks of BLOCK_ITEMS; a randomised singular value
+1. Benchmark items are cut into passages of up to WINDOW words. These become TF-IDF vectors
+   over their words, weighted by how many documents hold each word. They are taken in blocks of BLOCK_ITEMS; a randomised singular value
    decomposition of each block, run as Spark tasks, gives its latent space.
-2. Overlapping windows of every document are folded into each space. Items with a cosine
-   of MIN_COSINE or more to a window are candidates.
+2. Overlapping windows of every document are folded into each space. Items with a passage
+   whose cosine to a window is MIN_COSINE or more are candidates.
 3. A candidate counts if the longest common subsequence of words covers MIN_COMMON of the
    item, and MIN_ANSWER of its answer (the ``answer`` column, or else its last sentence),
    so edited and reordered copies are caught and texts on one topic are not.
@@ -82,14 +82,18 @@ def document_counts(documents: DataFrame, terms: np.ndarray) -> tuple[np.ndarray
 
 
 def latent_spaces(items: DataFrame, terms: np.ndarray, idf: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Per block: its item ids, its terms, their coordinates, the items' unit vectors and lengths."""
+    """Per block: its passages' item ids, its terms, their coordinates, the passages' unit vectors and lengths."""
 
     def decompose(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("item_id")
-        at = [np.searchsorted(terms, np.asarray(w, np.int64).view(np.uint64)) for w in rows["words"]]
+        cut = [(i, p) for i, w in zip(rows["item_id"], rows["words"], strict=True) for p in np.array_split(np.asarray(w, np.int64), -(-len(w) // WINDOW))]
+        return pd.concat([space(*zip(*cut[k : k + BLOCK_ITEMS], strict=True)) for k in range(0, len(cut), BLOCK_ITEMS)])
+
+    def space(ids: tuple[int, ...], passages: tuple[np.ndarray, ...]) -> pd.DataFrame:
+        at = [np.searchsorted(terms, w.view(np.uint64)) for w in passages]
         own, column = np.unique(np.concatenate(at), return_inverse=True)
-        a = np.zeros((len(rows), len(own)))
-        np.add.at(a, (np.repeat(np.arange(len(rows)), [len(x) for x in at]), column), idf[own][column])
+        a = np.zeros((len(ids), len(own)))
+        np.add.at(a, (np.repeat(np.arange(len(ids)), [len(x) for x in at]), column), idf[own][column])
         size = np.linalg.norm(a, axis=1, keepdims=True)
         a /= size
         rank = min(RANK, *a.shape)
@@ -100,7 +104,7 @@ def latent_spaces(items: DataFrame, terms: np.ndarray, idf: np.ndarray) -> list[
         query = a @ basis.T
         query /= np.linalg.norm(query, axis=1, keepdims=True)
         pack = lambda x: np.ascontiguousarray(x, np.float32).tobytes()
-        return pd.DataFrame({"ids": [rows["item_id"].tolist()], "own": [own.tolist()], "basis": [pack(basis.T * idf[own][:, None])], "query": [pack(query)], "size": [size[:, 0].tolist()]})
+        return pd.DataFrame({"ids": [list(ids)], "own": [own.tolist()], "basis": [pack(basis.T * idf[own][:, None])], "query": [pack(query)], "size": [size[:, 0].tolist()]})
 
     found = items.groupBy("block").applyInPandas(decompose, "ids array<long>, own array<long>, basis binary, query binary, size array<double>").collect()
     shaped = lambda raw, n: np.frombuffer(raw, np.float32).reshape(n, -1)
@@ -148,14 +152,20 @@ def matches(texts: Texts, terms: np.ndarray, idf: np.ndarray, spaces: list, item
             norm = np.sqrt(weight[high[part]] - weight[low[part]])
             # An item shorter than the window is compared with the part that could be the item.
             cosine = np.minimum(vectors @ query.T / np.minimum(norm[:, None], length), 1.0)
-            for w, q in np.argwhere(cosine >= MIN_COSINE):
-                item, d = int(ids[q]), int(doc[part[w]])
+            near_w, near_q = np.nonzero(cosine >= MIN_COSINE)
+            best: dict[tuple[int, int], float] = {}
+            for w, item, c in zip(near_w.tolist(), ids[near_q].tolist(), cosine[near_w, near_q].tolist(), strict=True):
+                best[w, item] = max(c, best.get((w, item), 0.0))
+            for (w, item), c in best.items():
+                d = int(doc[part[w]])
+                if found.get((d, item), (0, 0))[1] == 1:
+                    continue
                 seen, tail = items[item]
                 reach = max(len(seen), WINDOW)
                 near = words.hash[max(words.first[d], start[part[w]] - reach) : min(words.first[d + 1], end[part[w]] + reach)].tolist()
                 common = common_subsequence(seen, near) / len(seen)
                 if common >= MIN_COMMON and common_subsequence(seen[-tail:], near) >= MIN_ANSWER * tail and common > found.get((d, item), (0, 0))[1]:
-                    found[d, item] = float(cosine[w, q]), common
+                    found[d, item] = c, common
     return [(d, i, *x) for (d, i), x in sorted(found.items())]
 
 
@@ -163,7 +173,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, cosine, common): every document with every benchmark item it holds."""
     spark = documents.sparkSession
     items = item_words(benchmark)
-    blocks = items.select(F.pmod(F.xxhash64("item_id"), F.lit(-(-max(items.count(), 1) // (BLOCK_ITEMS // 2)))).alias("block"), "*")
+    passages = items.agg(F.sum(F.ceil(F.size("words") / WINDOW))).first()[0] or 0
+    blocks = items.select(F.pmod(F.xxhash64("item_id"), F.lit(-(-max(passages, 1) // (BLOCK_ITEMS // 2)))).alias("block"), "*")
     blocks = materialize(blocks)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     kind = "doc_id long, item_id long, cosine double, common double"

@@ -134,6 +134,15 @@ def test_leaks_and_edited_leaks_are_found(spark):
     assert decontamination.leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_long_items_are_found(spark):
+    rng = random.Random(8)
+    other = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    items = [(k, other(400)) for k in range(20)]
+    rows = [(k, f"{other(50)} {text} {other(70)}", 1, "b", None) for k, text in items] + [(99, other(500), 1, "b", None)]
+    found = decontamination.leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.common) for r in found.collect()) == [(k, k, 1.0) for k in range(20)]
+
+
 def test_probabilities_after_any_context_sum_to_one():
     rng = np.random.default_rng(3)
     data = rng.choice(np.frombuffer(b"abcd ", np.uint8), 4000)
