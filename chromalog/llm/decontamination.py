@@ -7,7 +7,8 @@
    whose cosine to a window is MIN_COSINE or more are candidates.
 3. A candidate counts if the longest common subsequence of words covers MIN_COMMON of the
    item, and MIN_ANSWER of its answer (the ``answer`` column, or else its last sentence),
-   so edited and reordered copies are caught and texts on one topic are not.
+   so edited and reordered copies are caught and texts on one topic are not. Without an
+   ``answer``, NEAR_VERBATIM of the item is enough, whichever part is missing.
 
 Null and empty texts and items match nothing. Equal items are each reported. The model of
 GROUP_BLOCKS blocks is held in memory at once; a larger benchmark takes more passes.
@@ -27,11 +28,11 @@ from chromalog.session import materialize
 
 BLOCK_ITEMS, GROUP_BLOCKS, RANK = 256, 16, 256
 WINDOW, STRIDE = 32, 12
-MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.45, 0.6, 0.5
+MIN_COSINE, MIN_COMMON, MIN_ANSWER, NEAR_VERBATIM = 0.45, 0.6, 0.5, 0.8
 
 
 def item_words(benchmark: DataFrame) -> DataFrame:
-    """item_id, block, the item's word hashes in order, and how many of the last are its answer."""
+    """item_id, the item's word hashes in order, how many of the last are its answer, and whether that was given."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -44,10 +45,10 @@ def item_words(benchmark: DataFrame) -> DataFrame:
             extra = own.hash[own.first[i] : own.first[i + 1]]
             rows.append(np.concatenate([words.hash[a:b], extra]).view(np.int64))
             tails.append(len(extra) or b - a - (stops[-1] + 1 if len(stops) else 0))
-        return pa.record_batch({"item_id": batch.column("item_id"), "words": pa.array(rows, pa.list_(pa.int64())), "tail": pa.array(tails, pa.int64())})
+        return pa.record_batch({"item_id": batch.column("item_id"), "words": pa.array(rows, pa.list_(pa.int64())), "tail": pa.array(tails, pa.int64()), "given": pa.array(np.diff(own.first) > 0)})
 
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
-    return map_texts(items, work, "item_id long, words array<long>, tail long").where("size(words) > 0")
+    return map_texts(items, work, "item_id long, words array<long>, tail long, given boolean").where("size(words) > 0")
 
 
 def member(sorted_terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -124,7 +125,7 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def matches(texts: Texts, terms: np.ndarray, idf: np.ndarray, spaces: list, items: dict[int, tuple[list[int], int]]) -> list[tuple[int, int, float, float]]:
+def matches(texts: Texts, terms: np.ndarray, idf: np.ndarray, spaces: list, items: dict[int, tuple[list[int], int, bool]]) -> list[tuple[int, int, float, float]]:
     """(text, item, cosine, share of the item in common) of all leaked items, once per text."""
     words = words_of(texts)
     at = member(terms, words.hash)
@@ -160,11 +161,13 @@ def matches(texts: Texts, terms: np.ndarray, idf: np.ndarray, spaces: list, item
                 d = int(doc[part[w]])
                 if found.get((d, item), (0, 0))[1] == 1:
                     continue
-                seen, tail = items[item]
+                seen, tail, given = items[item]
                 reach = max(len(seen), WINDOW)
                 near = words.hash[max(words.first[d], start[part[w]] - reach) : min(words.first[d + 1], end[part[w]] + reach)].tolist()
                 common = common_subsequence(seen, near) / len(seen)
-                if common >= MIN_COMMON and common_subsequence(seen[-tail:], near) >= MIN_ANSWER * tail and common > found.get((d, item), (0, 0))[1]:
+                if common < MIN_COMMON or common <= found.get((d, item), (0, 0))[1]:
+                    continue
+                if common >= NEAR_VERBATIM and not given or common_subsequence(seen[-tail:], near) >= MIN_ANSWER * tail:
                     found[d, item] = c, common
     return [(d, i, *x) for (d, i), x in sorted(found.items())]
 
@@ -182,8 +185,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     numbers = sorted(r.block for r in blocks.select("block").distinct().collect())
     for i in range(0, len(numbers), GROUP_BLOCKS):
         group = blocks.where(F.col("block").isin(numbers[i : i + GROUP_BLOCKS]))
-        known = {r.item_id: ([x % (1 << 64) for x in r.words], r.tail) for r in group.collect()}
-        terms = np.unique(np.array([x for w, _ in known.values() for x in w], np.uint64))
+        known = {r.item_id: ([x % (1 << 64) for x in r.words], r.tail, r.given) for r in group.collect()}
+        terms = np.unique(np.array([x for w, *_ in known.values() for x in w], np.uint64))
         counts, n = document_counts(documents, terms)
         idf = np.log((n + 1) / (counts + 1)) + 0.01
         spaces = latent_spaces(group, terms, idf)

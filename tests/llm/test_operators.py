@@ -143,6 +143,17 @@ def test_long_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.common) for r in found.collect()) == [(k, k, 1.0) for k in range(20)]
 
 
+def test_items_without_their_last_sentence_are_found(spark):
+    rng = random.Random(9)
+    other = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    question = other(28)
+    rows = [(1, f"{other(40)} {question}. {other(40)}"), *((k, other(60)) for k in range(2, 40))]
+    documents = spark.createDataFrame([(i, t, 1, "b", None) for i, t in rows], SCHEMA)
+    items = spark.createDataFrame([(1, f"{question}. Yes indeed.", None), (2, f"{question}.", "made up")], "item_id long, text string, answer string")
+    assert [r.item_id for r in decontamination.leaks(documents, items).collect()] == [1]
+    assert [r.item_id for r in decontamination.leaks(documents, items.drop("answer").where("item_id = 1")).collect()] == [1]
+
+
 def test_probabilities_after_any_context_sum_to_one():
     rng = np.random.default_rng(3)
     data = rng.choice(np.frombuffer(b"abcd ", np.uint8), 4000)
