@@ -12,6 +12,9 @@
 4. Runs are joined on their hash over all documents. The occurrence in the smallest doc_id
    stays (the first one there); words under any other are removed.
 
+Words stand between white space. In scripts without spaces a line is thus one word, and
+only repeated passages of 15 lines or more are found.
+
 Case and white space don't matter. Null and empty texts have no runs and stay as they are.
 Rows that repeat a doc_id and text count as one occurrence.
 """
