@@ -2,7 +2,7 @@
 
 The text log is parsed once into a table with every distinct row: typed values, the reason
 of a rejection and how often the row was logged. Batch summaries are stored beside it.
-Both are built again only when the log's files have changed.
+Both are built again only when the log's files or the parsing rules have changed.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ PARSED_SCHEMA = T.StructType([*sl.READINGS_SCHEMA, T.StructField("reason", T.Str
                               T.StructField("accepted", T.BooleanType())])
 
 
+#: Raise this when the parsing rules change, so that stored tables are built again.
+RULES = 1
+
+
 def folder_tag(folder: str) -> str:
     """Stable short name for an input folder, so outputs of different inputs never mix."""
     base = posixpath.basename(folder.rstrip("/")) or "root"
@@ -54,10 +58,10 @@ def log_source(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
 
 
 def files_state(spark: SparkSession, path: str) -> str:
-    """Changes when a file below ``path`` is added, removed or written again; reads no contents."""
+    """Changes with RULES, and when a file below ``path`` is added, removed or written again; reads no contents."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
-    return "{}:{}".format(*files.agg(F.count(F.lit(1)), F.sum(mark)).first())
+    return "{}:{}:{}".format(RULES, *files.agg(F.count(F.lit(1)), F.sum(mark)).first())
 
 
 def _refresh(spark: SparkSession, path: str, state: str, rows: Callable[[], DataFrame], by: list[str],
@@ -100,7 +104,7 @@ def readings(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFra
 
 def batches(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
     """The batch table: means, spreads, counts and standard uncertainties, by session."""
-    rows = bt.summarise_batches(readings(spark, folder))
+    rows = bt.summarise_batches(readings(spark, folder, rebuild))
     path = output_path(spark, "batches", folder_tag(folder))
     _refresh(spark, path, files_state(spark, log_source(spark, folder)[0]), lambda: rows, ["session_id"], rebuild)
     return spark.read.schema(rows.schema).parquet(path).select(*bt.SUMMARY_COLUMNS)

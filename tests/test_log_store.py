@@ -56,6 +56,19 @@ def test_interrupted_build_is_repeated(spark, tmp_path):
     assert spark.read.parquet(path).count() == 1
 
 
+def test_new_rules_and_rebuilds_parse_again(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    spark.createDataFrame([row(1, 0)], TEXT).write.parquet(str(tmp_path / "sensor_log.parquet"))
+    files = lambda: set(log_store.readings(spark, folder).inputFiles())
+    first = files()
+    assert files() == first
+    m.summarise_batches(spark, folder)
+    second = files()
+    assert not second & first
+    monkeypatch.setattr(log_store, "RULES", log_store.RULES + 1)
+    assert not files() & second
+
+
 def test_log_as_csv(spark, tmp_path):
     rows = spark.createDataFrame([row(1, 0), row(1, 1, "dark, blue"), row(2, 0, None), row(2, 1, r="")], TEXT)
     rows.write.parquet(str(tmp_path / "a" / "sensor_log.parquet"))
