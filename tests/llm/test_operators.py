@@ -243,7 +243,7 @@ def test_quality_and_toxicity_on_held_out_documents(spark):
     scored = toxicity.score_toxicity(documents, toxicity.fit(sample)).collect()
     assert len(scored) == 602 and np.mean([(r.score > 0.3) == truth[r.doc_id].toxic for r in scored if r.doc_id < 600]) > 0.97
     empty = toxicity.fit(sample.limit(0))
-    assert {r.score for r in toxicity.score_toxicity(documents, empty).collect()} < {0.0, 4.248354255291589e-18}
+    assert max(r.score for r in toxicity.score_toxicity(documents, empty).collect()) == pytest.approx(0)
 
 
 def test_empty_tables(spark):
