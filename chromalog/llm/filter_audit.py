@@ -34,11 +34,11 @@ TEXT_FILTERS = {
 REPEATED = "E"
 
 ORDERS_SQL = """
-WITH RECURSIVE steps(filter_order, letter, step, applied, bit, mask) AS (
-  SELECT '', '', 0, 0, 0, mask FROM masks
+WITH RECURSIVE steps(filter_order, letter, step, applied, bit, unused, mask) AS (
+  SELECT '', '', 0, 0, 0, filters, mask FROM {masks}
   UNION ALL
-  SELECT concat(s.filter_order, f.letter), f.letter, s.step + 1, s.applied | s.bit, f.bit, s.mask
-  FROM steps s JOIN filters f ON (s.applied | s.bit) & f.bit = 0
+  SELECT concat(filter_order, next.letter), next.letter, step + 1, applied | bit, next.bit, array_except(unused, array(next)), mask
+  FROM steps LATERAL VIEW explode(unused) AS next
 )
 SELECT filter_order, letter, step, mask,
   mask & (applied | bit) = 0 AS kept,
@@ -81,9 +81,9 @@ def filter_interactions(documents: DataFrame, labels: DataFrame, part: str = "so
     """
     spark = documents.sparkSession
     letters = [*TEXT_FILTERS, REPEATED]
-    filters = spark.createDataFrame([(x, 1 << i) for i, x in enumerate(letters)], "letter string, bit int")
-    masks = spark.range(1 << len(letters)).select(F.col("id").cast("int").alias("mask"))
-    levels = spark.sql(ORDERS_SQL.replace("masks", "{masks}").replace("JOIN filters", "JOIN {filters}"), masks=masks, filters=filters)
+    filters = F.array(*(F.struct(F.lit(x).alias("letter"), F.lit(1 << i).alias("bit")) for i, x in enumerate(letters)))
+    masks = spark.range(0, 1 << len(letters), numPartitions=1).select(F.col("id").cast("int").alias("mask"), filters.alias("filters"))
+    levels = spark.sql(ORDERS_SQL, masks=masks)
     count = lambda when, what="documents": F.sum(F.when(F.col(when), F.col(what)).otherwise(0))
     steps = mask_counts(documents, labels, part).join(F.broadcast(levels), "mask").groupBy("part", "filter_order", "letter", "step").agg(
         *(count(c).alias(c) for c in ("kept", "removed", "redundant", "unique_fails")), count("removed", "good").alias("good_lost"), count("removed", "toxic").alias("toxic_lost"))
