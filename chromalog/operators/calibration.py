@@ -9,6 +9,8 @@ calibration table and column arithmetic.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,39 @@ def fit_power_law(points: DataFrame, by: list[str]) -> DataFrame:
                          F.when(ok, F.col("intercept")).alias("intercept"))
 
 
+def lines_without(readings: DataFrame, group: str = "session_id", lo: float = 20.0,
+                  hi: float = 200.0) -> DataFrame:
+    """The power-law line of each colour and current, fitted without the readings of one group at a time.
+
+    A group only moves the points at its own distances. So every line follows from sums over all
+    points by taking those points out and putting them back without the group, and nothing is
+    fitted again for each group. Readings without a group are left out. A slope below 1e-12
+    counts as 0, because the sums leave that much rounding error.
+    """
+    key = ["target_id", "current_uA"]
+    own = (readings.filter(F.col(group).isNotNull() & F.col("distance_mm").between(lo, hi))
+           .groupBy(*key, "distance_mm", group).agg(F.sum("total").alias("s"), F.count(F.lit(1)).alias("n")))
+    every = own.groupBy(*key, "distance_mm").agg(F.sum("s").alias("all_s"), F.sum("n").alias("all_n"))
+    # Logs are taken from the middle of the band, which keeps the sums small.
+    middle = F.lit(0.5 * (math.log(lo) + math.log(hi)))
+    x, y = F.ln("distance_mm") - middle, F.ln(F.col("all_s") / F.col("all_n"))
+    rest = F.when(F.col("all_n") > F.col("n"), F.ln((F.col("all_s") - F.col("s")) / (F.col("all_n") - F.col("n"))))
+    gone = F.when(rest.isNull(), 1).otherwise(0)
+    change = F.coalesce(rest, F.lit(0.0)) - y
+    total = every.groupBy(*key).agg(F.count(F.lit(1)).alias("p"), F.sum(x).alias("x"), F.sum(y).alias("y"),
+                                    F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"))
+    moved = own.join(every, [*key, "distance_mm"]).groupBy(*key, group).agg(
+        F.sum(gone).alias("dp"), F.sum(gone * x).alias("dx"), F.sum(change).alias("dy"),
+        F.sum(gone * x * x).alias("dxx"), F.sum(x * change).alias("dxy"))
+    left = moved.join(total, key).select(*key, group, (F.col("p") - F.col("dp")).alias("points"), *[
+        (F.col(c) - F.col(f"d{c}") if c in ("x", "xx") else F.col(c) + F.col(f"d{c}")).alias(c) for c in ("x", "y", "xx", "xy")])
+    p = F.col("points")
+    slope = (p * F.col("xy") - F.col("x") * F.col("y")) / (p * F.col("xx") - F.col("x") * F.col("x"))
+    lines = left.withColumn("slope", F.when(p >= 2, F.when(F.abs(slope) < 1e-12, 0.0).otherwise(slope)))
+    intercept = (F.col("y") - F.col("slope") * F.col("x")) / p - F.col("slope") * middle
+    return lines.select(*key, group, "points", "slope", F.when(p >= 2, intercept).alias("intercept"))
+
+
 def fitted_curves(points: DataFrame, coeffs: DataFrame) -> DataFrame:
     """Observed and fitted log signal side by side, with the residual."""
     key = ["target_id", "current_uA"]

@@ -6,7 +6,7 @@ ends in exactly the table these functions compute over all delivered rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromalog.functions.numeric import rss
@@ -20,6 +20,8 @@ STATS_COLUMNS = (["measurement_id", "device_id", "first_event_time", "n", "curre
                  + [f"{c}_std" for c in MEASURED] + [f"u_{c}" for c in MEASURED]
                  + ["u_total", "status"])
 
+REPORT_COLUMNS = ["ambient_mean", "u_ambient", "R_mean", "u_R", "G_mean", "u_G", "B_mean", "u_B", "total_mean", "u_total"]
+
 
 def distinct_readings(live: DataFrame) -> DataFrame:
     """One row per (measurement, sample): a reading delivered twice counts once."""
@@ -56,13 +58,14 @@ def live_sample_uncertainty(stats: DataFrame) -> DataFrame:
     return stats.select("measurement_id", live_sample_uncertainty_column().alias("u_sample"))
 
 
+def report_text() -> Column:
+    """The total with its uncertainty, as a line to read."""
+    return F.concat(F.lit("total: "), F.format_string("%.3f ± %.3f", F.col("total_mean"), F.col("u_total")))
+
+
 def measurement_report(stats: DataFrame) -> DataFrame:
     """Value and uncertainty for ambient, each channel and the total, plus a text line."""
-    text = F.concat(F.lit("total: "),
-                    F.format_string("%.3f ± %.3f", F.col("total_mean"), F.col("u_total")))
-    return stats.select("measurement_id", "device_id", "ambient_mean", "u_ambient", "R_mean",
-                        "u_R", "G_mean", "u_G", "B_mean", "u_B", "total_mean", "u_total",
-                        text.alias("text"))
+    return stats.select("measurement_id", "device_id", *REPORT_COLUMNS, report_text().alias("text"))
 
 
 def delivery_report(live: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:

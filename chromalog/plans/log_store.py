@@ -2,7 +2,8 @@
 
 The text log is parsed once into a table with every distinct row: typed values, the reason
 of a rejection and how often the row was logged. Batch summaries are stored beside it.
-Both are built again only when the log's files or the parsing rules have changed.
+Both are built again only when the log's files or the parsing rules have changed, as new
+versions: a result opened before a rebuild still reads afterwards.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import hashlib
 import posixpath
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +20,8 @@ from chromalog.operators import batches as bt
 from chromalog.schema import RAW_FIELDS, READING_COLUMNS
 from chromalog.session import output_path
 from chromalog.sources import sensor_log as sl
-from chromalog.sources.tables import table_path
+from chromalog.sources.tables import if_there, table_path
+from chromalog.sources.versions import in_service, new_folder, put_in_service
 
 PARSED_SCHEMA = T.StructType([*sl.READINGS_SCHEMA, T.StructField("reason", T.StringType()),
                               T.StructField("copies", T.LongType()), T.StructField("raw_line", T.StringType()),
@@ -37,20 +38,10 @@ def folder_tag(folder: str) -> str:
     return f"{base}-{hashlib.sha1(folder.encode()).hexdigest()[:8]}"
 
 
-def _or_none(read: Callable[[], DataFrame]) -> DataFrame | None:
-    """What ``read`` returns, or None where its path does not exist."""
-    try:
-        return read()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def log_source(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     """Path and raw rows of the log: ``sensor_log.parquet``, else the CSV file or files ``sensor_log.csv``."""
     path = table_path(folder, "sensor_log")
-    rows = _or_none(lambda: spark.read.parquet(path))
+    rows = if_there(lambda: spark.read.parquet(path))
     if rows is None:
         path = posixpath.join(folder.rstrip("/"), "sensor_log.csv")
         rows = sl.read_log_csv(spark, path)
@@ -64,21 +55,21 @@ def files_state(spark: SparkSession, path: str) -> str:
     return "{}:{}:{}".format(RULES, *files.agg(F.count(F.lit(1)), F.sum(mark)).first())
 
 
-def _refresh(spark: SparkSession, path: str, state: str, rows: Callable[[], DataFrame], by: list[str],
-             rebuild: bool) -> None:
-    """Write ``rows`` to ``path``, clustered by its partition columns, unless they are there already."""
-    note = f"{path}_state"
-    if not rebuild:
-        found = _or_none(lambda: spark.read.text(note))
-        if found is not None and [r.value for r in found.collect()] == [state]:
-            return
-    say = lambda text: spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(note)
-    # A build that stops half-way must not pass for a finished one.
-    say("unfinished")
-    # Static overwrite also removes sessions that left the log.
-    (rows().hint("rebalance", *[F.col(c) for c in by]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path))
-    say(state)
+def _built(spark: SparkSession, path: str, state: str, rows: Callable[[], DataFrame], by: list[str],
+           rebuild: bool) -> str:
+    """Folder that holds ``rows``, clustered by its partition columns; built unless ``state`` is in service."""
+    found = in_service(spark, path)
+    if found and found.state == state and not rebuild:
+        return found.folder
+    folder = new_folder(path)
+    rows().hint("rebalance", *[F.col(c) for c in by]).write.partitionBy(*by).parquet(folder)
+    put_in_service(spark, folder, state)
+    return folder
+
+
+def log_state(spark: SparkSession, folder: str) -> str:
+    """State of the capture log of ``folder``; what is made from the log is out of date once it changes."""
+    return files_state(spark, log_source(spark, folder)[0])
 
 
 def parsed_log(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
@@ -93,8 +84,8 @@ def parsed_log(spark: SparkSession, folder: str, rebuild: bool = False) -> DataF
             *READING_COLUMNS, "reason", "copies", F.when(~accepted, sl.raw_line("raw_")).alias("raw_line"),
             accepted.alias("accepted"))
 
-    _refresh(spark, path, files_state(spark, source), rows, ["accepted", "session_id"], rebuild)
-    return spark.read.schema(PARSED_SCHEMA).parquet(path)
+    stored = _built(spark, path, files_state(spark, source), rows, ["accepted", "session_id"], rebuild)
+    return spark.read.schema(PARSED_SCHEMA).parquet(stored)
 
 
 def readings(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
@@ -106,5 +97,5 @@ def batches(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFram
     """The batch table: means, spreads, counts and standard uncertainties, by session."""
     rows = bt.summarise_batches(readings(spark, folder, rebuild))
     path = output_path(spark, "batches", folder_tag(folder))
-    _refresh(spark, path, files_state(spark, log_source(spark, folder)[0]), lambda: rows, ["session_id"], rebuild)
-    return spark.read.schema(rows.schema).parquet(path).select(*bt.SUMMARY_COLUMNS)
+    stored = _built(spark, path, log_state(spark, folder), lambda: rows, ["session_id"], rebuild)
+    return spark.read.schema(rows.schema).parquet(stored).select(*bt.SUMMARY_COLUMNS)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chromalog.operators import evaluation as ev
 from chromalog.operators import live as lv
 from chromalog.operators import models as md
 from chromalog.operators.features import MEAN_NAMES
 from chromalog.plans.live import live_readings
 from chromalog.plans.log_store import batches, folder_tag
-from chromalog.plans.training import PRESETS, load_recipe_bundle, run_recipe
+from chromalog.plans.training import PRESETS, load_full_bundle, load_recipe_bundle, run_recipe
 from chromalog.schema import BATCH_KEY
-from chromalog.session import output_path
-from chromalog.sources.bundle import load_bundle, save_bundle
+from chromalog.session import materialize, output_path
+from chromalog.sources.bundle import Bundle, load_bundle, save_bundle
+from chromalog.sources.tables import read_table
+from chromalog.sources.versions import new_folder
 
 # The colour model and the distance model the cascade uses by default. The distance
 # model covers the widest range, since trees do not predict beyond what they have seen.
@@ -22,16 +27,25 @@ CASCADE_DISTANCE = "distance_colour"
 
 LIVE_NAMES = dict(MEAN_NAMES)
 
+#: Models for measurements of known truth, trained on everything their recipes cover.
+CHECKED_COLOUR = "colour_weighted"
+CHECKED_DISTANCE = "distance_colour"
+
+
+def models_of(spark: SparkSession, folder: str, *names: str, load=load_recipe_bundle) -> list[Bundle]:
+    """Models in service for the log as it is now; those that are missing are trained side by side."""
+    batches(spark, folder)  # stored once, not by each of them
+    return md.at_once(spark, [partial(load, spark, folder, name) for name in names])
+
 
 def score_batches_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Colour of every stored batch, then its distance given that colour, with a status.
 
     Uses the saved colour and distance bundles for this input (training them
-    first if missing).  A colour the distance model never saw (black) gets a NULL
-    distance and status ``unknown_class``.
+    first if missing, or if the log has changed since).  A colour the distance model
+    never saw gets a NULL distance and status ``unknown_class``.
     """
-    colour = load_recipe_bundle(spark, folder, CASCADE_COLOUR)
-    distance = load_recipe_bundle(spark, folder, CASCADE_DISTANCE)
+    colour, distance = models_of(spark, folder, CASCADE_COLOUR, CASCADE_DISTANCE)
     scored = md.predict_cascade(batches(spark, folder), colour, distance, MEAN_NAMES,
                                 keep=BATCH_KEY)
     return scored.select(*BATCH_KEY, "predicted", "probability", "predicted_mm", "status")
@@ -53,7 +67,7 @@ def save_load_bundle(spark: SparkSession, folder: str, recipe: str = "colour_pla
     its class list and its feature order.
     """
     result = run_recipe(spark, folder, PRESETS[recipe])
-    copy_path = output_path(spark, "models", recipe + "_copy", folder_tag(folder))
+    copy_path = new_folder(output_path(spark, "models", recipe + "_copy", folder_tag(folder)))
     save_bundle(spark, result.bundle, copy_path)
     loaded = load_bundle(spark, copy_path)
     units = batches(spark, folder).filter(F.col("distance_mm").between(0.0, 200.0))
@@ -75,21 +89,44 @@ def save_load_bundle(spark: SparkSession, folder: str, recipe: str = "colour_pla
 
 def align_live_features(spark: SparkSession, folder: str) -> DataFrame:
     """Distance-model input rows for live measurements, built from the stored feature
-    list and the colour predicted for each measurement."""
-    colour = load_recipe_bundle(spark, folder, CASCADE_COLOUR)
-    distance = load_recipe_bundle(spark, folder, CASCADE_DISTANCE)
+    list and the colour predicted for each measurement.
+
+    ``known`` is false where the distance model wasn't trained on that colour; the colour
+    columns are then NULL.
+    """
+    colour, distance = models_of(spark, folder, CASCADE_COLOUR, CASCADE_DISTANCE)
     stats = lv.measurement_stats(live_readings(spark, folder))
     with_cf = md.with_features(stats, LIVE_NAMES, colour.manifest.features)
     classified = md.predict_class(with_cf, colour, list(stats.columns))
     aligned = md.align_features(classified, distance, LIVE_NAMES, F.col("predicted"))
     return aligned.select("measurement_id", "device_id", "predicted",
+                          F.col("predicted").isin(distance.manifest.levels).alias("known"),
                           *distance.manifest.features)
 
 
 def live_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the live cascade: colour, distance and status per measurement."""
-    colour = load_recipe_bundle(spark, folder, CASCADE_COLOUR)
-    distance = load_recipe_bundle(spark, folder, CASCADE_DISTANCE)
+    colour, distance = models_of(spark, folder, CASCADE_COLOUR, CASCADE_DISTANCE)
     stats = lv.measurement_stats(live_readings(spark, folder))
     return md.predict_cascade(stats, colour, distance, LIVE_NAMES,
                               keep=["measurement_id", "device_id"])
+
+
+def score_labelled_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Colour, distance and status of the bench measurements whose truth was noted by hand.
+
+    The noted colour and distance stand beside the predictions and never enter them. Writes the
+    accuracy of the colours, and the distance error for each status, below ``reports``.
+    """
+    colour, distance = models_of(spark, folder, CHECKED_COLOUR, CHECKED_DISTANCE, load=load_full_bundle)
+    noted = read_table(spark, folder, "live_labels").select("measurement_id", "target_id", "distance_mm")
+    live = live_readings(spark, folder).join(noted.select("measurement_id"), "measurement_id", "left_semi")
+    scored = md.predict_cascade(lv.measurement_stats(live), colour, distance, LIVE_NAMES,
+                                keep=["measurement_id", "current_uA", "total_mean"])
+    result = materialize(noted.join(scored, "measurement_id").select(
+        "measurement_id", "target_id", "distance_mm", "current_uA", "total_mean", "predicted", "predicted_mm", "status"))
+    reports = output_path(spark, "reports", "labelled_live", folder_tag(folder))
+    seen = result.filter("target_id IS NOT NULL AND predicted IS NOT NULL").withColumn("part", F.lit("all"))
+    ev.accuracy(seen, by="part").write.mode("overwrite").parquet(f"{reports}/colour_accuracy")
+    ev.regression_metrics(result.filter("distance_mm IS NOT NULL"), by="status").write.mode("overwrite").parquet(f"{reports}/distance_errors")
+    return result

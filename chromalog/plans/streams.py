@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chromalog.operators import live as lv
 from chromalog.operators import models as md
 from chromalog.plans.log_store import folder_tag
-from chromalog.plans.scoring import CASCADE_COLOUR, CASCADE_DISTANCE, LIVE_NAMES
+from chromalog.plans.scoring import CASCADE_COLOUR, CASCADE_DISTANCE, LIVE_NAMES, models_of
 from chromalog.plans.training import load_recipe_bundle
 from chromalog.session import output_path
 from chromalog.sources.tables import read_table
@@ -22,6 +22,10 @@ from chromalog.streaming import frames as sf
 from chromalog.streaming import live as sl
 
 
+#: Columns that a classified measurement keeps from its summary.
+CLASSIFIED = ["measurement_id", "device_id", "n", "status", *lv.REPORT_COLUMNS, "text", "u_sample"]
+
+
 def _paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     tag = folder_tag(folder)
     return output_path(spark, "streams", tag, name), output_path(spark, "streams", tag,
@@ -60,19 +64,17 @@ def stream_classify(spark: SparkSession, folder: str) -> DataFrame:
     colour = load_recipe_bundle(spark, folder, CASCADE_COLOUR)
 
     def classify(stats: DataFrame) -> DataFrame:
-        report = lv.measurement_report(stats).drop("device_id")
-        u = lv.live_sample_uncertainty(stats)
-        feats = md.with_features(stats, LIVE_NAMES, colour.manifest.features)
-        classes = md.predict_class(feats, colour, ["measurement_id", "device_id", "n", "status"])
-        return classes.join(report, "measurement_id").join(u, "measurement_id")
+        known = md.with_features(stats, LIVE_NAMES, colour.manifest.features)
+        known = known.withColumns({"u_sample": lv.live_sample_uncertainty_column(), "text": lv.report_text()})
+        return md.predict_class(known, colour, CLASSIFIED).select(
+            "measurement_id", "device_id", "n", "status", "predicted", "probability", *CLASSIFIED[4:])
 
     return _emissions(spark, folder, "classified", classify)
 
 
 def stream_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Colour, then distance given that colour, with a status, per live measurement."""
-    colour = load_recipe_bundle(spark, folder, CASCADE_COLOUR)
-    distance = load_recipe_bundle(spark, folder, CASCADE_DISTANCE)
+    colour, distance = models_of(spark, folder, CASCADE_COLOUR, CASCADE_DISTANCE)
 
     def cascade(stats: DataFrame) -> DataFrame:
         return md.predict_cascade(stats, colour, distance, LIVE_NAMES,

@@ -8,14 +8,14 @@ per stratum with a seed; fit; score the held-out units; save a bundle and
 write the evaluation reports beside it.
 
 Each preset also records, as ``design_size``, the boosted-tree size (rounds,
-depth, learning rate) its recipe was first designed with.  Fits use
-``rounds``/``depth``/``rate``, sized for MLlib: distributed trees reach the
-required accuracy with tens of rounds, not thousands.
+depth, learning rate) its recipe was first designed with.  ``rounds`` is only the
+most that a fit may take: a trial on a part of the units sets how many it does.
 """
 
 from __future__ import annotations
 
 import posixpath
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +27,17 @@ from chromalog.operators import uncertainty as un
 from chromalog.operators import weights as wt
 from chromalog.operators.batches import batch_stats
 from chromalog.operators.features import MEAN_NAMES, ROW_NAMES, one_hot_columns
-from chromalog.operators.splits import stratified_split
-from chromalog.plans.log_store import folder_tag, readings
+from chromalog.operators.splits import split_hash, stratified_split
+from chromalog.plans.log_store import batches, folder_tag, log_state, readings
 from chromalog.schema import BATCH_KEY, READING_COLUMNS
 from chromalog.session import materialize, output_path
-from chromalog.sources.bundle import Bundle, Manifest, bundle_exists, load_bundle, save_bundle
+from chromalog.sources.bundle import Bundle, Manifest, load_bundle, save_bundle
+from chromalog.sources.versions import in_service, new_folder, put_in_service
+
+#: Fewest units on either side of the trial that sets the rounds of boosting; with less, all rounds run.
+MIN_CHECKED = 20
+#: Units in each partition while fitting.
+UNITS_PER_PART = 20_000
 
 
 @dataclass(frozen=True)
@@ -47,12 +53,21 @@ class Recipe:
     weights: tuple[float, float] | None = None  # (k, floor) of logistic weights
     weights_with_ambient: bool = False
     save: bool = True
-    rounds: int = 30
-    depth: int = 6
-    rate: float = 0.15
-    algorithm: str = "gbt"                     # regressors: "gbt" or "forest"
+    algorithm: str = "boosted"                 # classifiers also: "forest"
+    rounds: int = 40
+    depth: int = 5
+    rate: float = 0.2
     design_size: dict = field(default_factory=dict)  # rounds / depth / rate first designed
 
+    @property
+    def names(self) -> dict[str, str]:
+        """Columns that hold a unit's measured values."""
+        return ROW_NAMES if self.grain == "reading" else MEAN_NAMES
+
+    @property
+    def unit(self) -> list[str]:
+        return READING_COLUMNS if self.grain == "reading" else BATCH_KEY
+
     @property
     def stratum(self) -> str:
         return "target_id" if self.task == "class" else "distance_mm"
@@ -60,11 +75,11 @@ class Recipe:
 
 PRESETS = {
     "colour_plain": Recipe("colour_plain", "class", "batch", "CLS11", band=(0.0, 200.0),
-                           depth=8, design_size={"rounds": 2500, "depth": 8, "rate": 0.05}),
+                           algorithm="forest", depth=8, design_size={"rounds": 2500, "depth": 8, "rate": 0.05}),
     "colour_uncertainty": Recipe("colour_uncertainty", "class", "batch", "CLS22",
-                                 depth=8, design_size={"rounds": 1500, "depth": 8, "rate": 0.05}),
+                                 algorithm="forest", depth=8, design_size={"rounds": 1500, "depth": 8, "rate": 0.05}),
     "colour_weighted": Recipe("colour_weighted", "class", "batch", "CLS11", band=(20.0, 160.0),
-                              weights=wt.STEEP_WEIGHTS, depth=8,
+                              weights=wt.STEEP_WEIGHTS, algorithm="forest", depth=8,
                               design_size={"rounds": 2500, "depth": 8, "rate": 0.05}),
     "distance_plain": Recipe("distance_plain", "distance", "batch", "BASE9",
                              design_size={"rounds": 100000, "depth": 16, "rate": 0.01}),
@@ -112,82 +127,97 @@ def _weighted_batches(batches: DataFrame, recipe: Recipe) -> DataFrame:
     """Batches of the recipe with logistic weights fixed over all of them (before the split)."""
     k, floor = recipe.weights
     u = un.with_uncertainty_terms(batches, recipe.weights_with_ambient)
-    return wt.logistic_weights(u, k, floor).select(*BATCH_KEY, "weight")
-
-
-def training_units(spark: SparkSession, folder: str, recipe: Recipe) -> tuple[DataFrame, list[str], dict]:
-    """Units to fit on (batches or readings) with label, optional weight, and the unit key."""
-    clean = readings(spark, folder)
-    if recipe.grain == "reading":
-        rows = _in_band(clean, recipe)
-        unit = READING_COLUMNS
-        names = ROW_NAMES
-        if recipe.weights:
-            batches = _in_band(batch_stats(clean), recipe)
-            # Readings whose batch key has a NULL part find no batch and are not trained on.
-            rows = rows.join(_weighted_batches(batches, recipe), BATCH_KEY)
-        return rows, unit, names
-    batches = batch_stats(clean, keep_non_positive=recipe.grain == "spread",
-                          with_total_spread=recipe.grain == "spread")
-    batches = _in_band(batches, recipe)
+    return wt.logistic_weights(u, k, floor)
+
+
+def training_units(clean: DataFrame, stored: DataFrame, recipe: Recipe) -> DataFrame:
+    """Units a recipe is fitted on, batches or readings, with their weight if it has one.
+
+    ``clean`` are readings and ``stored`` the batches summarised from them.
+    """
+    if recipe.grain == "spread":
+        return _in_band(batch_stats(clean, keep_non_positive=True, with_total_spread=True), recipe)
+    units = _in_band(stored, recipe)
     if recipe.weights:
-        # The weights and the join back both read the batches: compute them once.
-        batches = materialize(batches)
-        batches = batches.join(_weighted_batches(batches, recipe), BATCH_KEY)
-    return batches, BATCH_KEY, MEAN_NAMES
+        units = _weighted_batches(units, recipe)
+    if recipe.grain == "batch":
+        return units
+    rows = _in_band(clean, recipe)
+    # Readings whose batch key has a NULL part find no batch and are not trained on.
+    return rows.join(units.select(*BATCH_KEY, "weight"), BATCH_KEY) if recipe.weights else rows
 
 
-def run_recipe(spark: SparkSession, folder: str, recipe: Recipe, test_share: float = 0.2,
-               seed: int = 42, save_to: str | None = None) -> TrainingResult:
-    """Fit a preset on the folder's capture log and score its held-out units."""
-    units, unit_key, names = training_units(spark, folder, recipe)
-    features = list(md.FEATURE_SETS[recipe.features])
-    units = md.with_features(units, names, features)
+def fit(units: DataFrame, recipe: Recipe, seed: int = 42) -> Bundle:
+    """Fit a recipe on all the units given.
+
+    A fifth of the batches first decides how many rounds of boosting do best.
+    """
+    names, features = recipe.names, list(md.FEATURE_SETS[recipe.features])
     levels: list[str] = []
     if recipe.one_hot:
         levels = sorted(r[0] for r in units.select("target_id").distinct().collect())
-        hot = one_hot_columns(F.col("target_id"), levels)
-        units = units.withColumns(hot)
-        features += list(hot)
-    if recipe.task == "distance":
-        units = units.withColumn(md.TARGET, md.distance_target(recipe.log_target))
+    hot = one_hot_columns(F.col("target_id"), levels)
     weight = "weight" if recipe.weights else None
-    # The split and the fit read the units many times: compute them once, then
-    # store the split too so iterations never re-run the cut-off selection.
-    units = materialize(units)
-    units = materialize(stratified_split(units, recipe.stratum, unit_key, test_share, seed))
-    train = units.filter(F.col("split") == "train")
-    test = units.filter(F.col("split") == "test")
-
-    band = recipe.band
-    if recipe.task == "class":
-        pipeline = md.classifier_pipeline(features, weight, trees=2 * recipe.rounds,
-                                          depth=recipe.depth, seed=seed)
-        model = pipeline.fit(train)
-        classes = list(model.stages[0].labels)
-        manifest = Manifest("class", features, classes=classes, recipe=recipe.name)
+    columns = {**md.feature_columns(names, features), **hot, "_checked": split_hash(BATCH_KEY, seed + 1) % 5 == 0}
+    if recipe.task == "distance":
+        columns[md.TARGET] = md.distance_target(recipe.log_target)
+    features += list(hot)
+    rows = units.select("target_id", "distance_mm", F.col(names["total"]).alias("_total"),
+                        F.col("current_uA").alias("_current"), *([weight] if weight else []),
+                        *[c.alias(n) for n, c in columns.items()])
+    # Every level of every tree is a job over all units: compute them once, in no more parts than they fill.
+    rows = materialize(rows.repartition(1 + units.count() // UNITS_PER_PART))
+    both = rows.agg(F.count_if("_checked"), F.count_if(~F.col("_checked"))).first()
+    settings = {"depth": recipe.depth, "seed": seed}
+    if recipe.algorithm == "forest":
+        model = md.fit_forest(rows, features, weight, **settings)
     else:
-        pipeline = md.regressor_pipeline(features, weight, rounds=recipe.rounds,
-                                         depth=recipe.depth, rate=recipe.rate,
-                                         algorithm=recipe.algorithm, seed=seed)
-        model = pipeline.fit(train)
-        lo_hi = train.agg(F.min("distance_mm"), F.max("distance_mm")).first()
-        manifest = Manifest("distance", features, levels=levels, log_target=recipe.log_target,
-                            trained_range=(float(lo_hi[0]), float(lo_hi[1])) if band is None
-                            or lo_hi[0] is None else (float(band[0]), float(band[1])),
-                            recipe=recipe.name)
-    bundle = Bundle(model, manifest)
+        settings |= {"rate": recipe.rate, "rounds": recipe.rounds, "checked": "_checked" if min(both) >= MIN_CHECKED else None}
+        model = (md.fit_boosted_classes if recipe.task == "class" else md.fit_regressor)(rows, features, weight, **settings)
+    if recipe.task == "class":
+        return Bundle(model, Manifest("class", features, classes=list(model.stages[0].labels), recipe=recipe.name))
+    seen = rows.groupBy("target_id", "_current").agg(F.min("_total"), F.max("_total"), F.min("distance_mm"), F.max("distance_mm")).collect()
+    band = recipe.band or (min(r[4] for r in seen), max(r[5] for r in seen))
+    return Bundle(model, Manifest("distance", features, levels=levels, log_target=recipe.log_target, trained_range=band,
+                                  signal_ranges=[tuple(r)[:4] for r in seen], rounds=model.stages[-1].getNumTrees, recipe=recipe.name))
 
-    keep = list(dict.fromkeys(BATCH_KEY + (["sample_index"] if recipe.grain == "reading" else [])
-                              + (["weight"] if weight else [])))
+
+def predict(units: DataFrame, bundle: Bundle, recipe: Recipe, keep: list[str]) -> DataFrame:
+    """``keep`` and the prediction for each unit; a distance is predicted given the unit's colour."""
     if recipe.task == "class":
-        held_out = md.predict_class(test, bundle, keep)
-    else:
-        held_out = md.predict_distance(test, bundle, keep)
-    path = save_to or output_path(spark, "models", recipe.name, folder_tag(folder))
+        return md.predict_class(md.with_features(units, recipe.names, bundle.manifest.features), bundle, keep)
+    return md.distances(units, bundle, recipe.names, F.col("target_id"), keep)
+
+
+def model_path(spark: SparkSession, folder: str, name: str) -> str:
+    return output_path(spark, "models", name, folder_tag(folder))
+
+
+def model_state(spark: SparkSession, folder: str, recipe: Recipe) -> str:
+    """Changes with the log and with the recipe, so that a model is trained again after either."""
+    return f"{log_state(spark, folder)}:{zlib.crc32(repr(recipe).encode()):08x}"
+
+
+def run_recipe(spark: SparkSession, folder: str, recipe: Recipe, test_share: float = 0.2,
+               seed: int = 42, save_to: str | None = None) -> TrainingResult:
+    """Fit a preset on the folder's capture log and score its held-out units.
+
+    The model is put in service for later scoring unless ``save_to`` names a folder for it.
+    """
+    state = model_state(spark, folder, recipe)
+    units = training_units(readings(spark, folder), batches(spark, folder), recipe)
+    # The fit, the scores and the reports all read the split: compute it once.
+    units = materialize(stratified_split(units, recipe.stratum, recipe.unit, test_share, seed))
+    bundle = fit(units.filter(F.col("split") == "train"), recipe, seed)
+    keep = list(dict.fromkeys(BATCH_KEY + (["sample_index"] if recipe.grain == "reading" else [])
+                              + (["weight"] if recipe.weights else [])))
+    held_out = predict(units.filter(F.col("split") == "test"), bundle, recipe, keep)
+    path = save_to or new_folder(model_path(spark, folder, recipe.name))
     if recipe.save:
         save_bundle(spark, bundle, path)
     write_reports(held_out, recipe, path, units)
+    if not save_to:
+        put_in_service(spark, path, state)
     return TrainingResult(recipe, bundle, held_out, path)
 
 
@@ -209,11 +239,24 @@ def write_reports(held_out: DataFrame, recipe: Recipe, path: str, units: DataFra
 
 
 def load_recipe_bundle(spark: SparkSession, folder: str, name: str) -> Bundle:
-    """The saved bundle of a preset for this input, training it first if it is missing."""
-    path = output_path(spark, "models", name, folder_tag(folder))
-    if not bundle_exists(spark, path):
-        run_recipe(spark, folder, PRESETS[name])
-    return load_bundle(spark, path)
+    """The model in service for a preset, trained first if there is none for the log as it is now."""
+    found = in_service(spark, model_path(spark, folder, name))
+    if found and found.state == model_state(spark, folder, PRESETS[name]):
+        return load_bundle(spark, found.folder)
+    return run_recipe(spark, folder, PRESETS[name]).bundle
+
+
+def load_full_bundle(spark: SparkSession, folder: str, name: str) -> Bundle:
+    """As :func:`load_recipe_bundle`, but trained on every unit of the recipe, none held out."""
+    path, state = model_path(spark, folder, f"{name}_full"), model_state(spark, folder, PRESETS[name])
+    found = in_service(spark, path)
+    if found and found.state == state:
+        return load_bundle(spark, found.folder)
+    units = training_units(readings(spark, folder), batches(spark, folder), PRESETS[name])
+    bundle, saved = fit(units, PRESETS[name]), new_folder(path)
+    save_bundle(spark, bundle, saved)
+    put_in_service(spark, saved, state)
+    return bundle
 
 
 # --- jobs ------------------------------------------------------------------------

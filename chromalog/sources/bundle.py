@@ -2,8 +2,9 @@
 
 The manifest records what scoring needs besides the pipeline itself: the task,
 the ordered feature list, class labels, one-hot levels, whether the target is
-log distance, and the trained distance range.  Both parts are written through
-Spark, so a bundle lives on whatever file system the cluster shares.
+log distance, the trained distance range, and the range of signals seen per colour
+and current.  Both parts are written through Spark, so a bundle lives on whatever
+file system the cluster shares.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
-from pyspark.errors import AnalysisException
 
-MANIFEST_VERSION = 1
+MANIFEST_VERSION = 2
 
 
 @dataclass
@@ -27,6 +27,9 @@ class Manifest:
     levels: list[str] = field(default_factory=list)    # one-hot levels (distance models)
     log_target: bool = False
     trained_range: tuple[float, float] | None = None
+    # Colour, current, lowest and highest mean total of the units trained on.
+    signal_ranges: list[tuple[str, float, float, float]] = field(default_factory=list)
+    rounds: int = 0                # boosting rounds, 0 for a forest
     recipe: str = ""
     version: int = MANIFEST_VERSION
 
@@ -44,6 +47,7 @@ class Manifest:
             raise ValueError("bundle manifest lists no features")
         if data.get("trained_range") is not None:
             data["trained_range"] = tuple(data["trained_range"])
+        data["signal_ranges"] = [tuple(r) for r in data["signal_ranges"]]
         return Manifest(**data)
 
 
@@ -65,12 +69,3 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     text = spark.read.text(posixpath.join(path, "manifest")).first()[0]
     manifest = Manifest.from_json(text)
     return Bundle(PipelineModel.load(posixpath.join(path, "model")), manifest)
-
-
-def bundle_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable bundle manifest exists at ``path``."""
-    try:
-        spark.read.text(posixpath.join(path, "manifest")).first()
-    except AnalysisException:
-        return False
-    return True

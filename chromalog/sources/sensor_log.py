@@ -45,10 +45,14 @@ READINGS_SCHEMA = T.StructType([
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless 12-column capture log files as text, named by position.
 
-    The schema is explicit (all strings) so nothing is inferred; typing and
-    rejection happen in :func:`parse_log`.
+    A quoted field may hold commas, line breaks and doubled quotes. So each file is read by one
+    task; the capture program starts a new file for each capture. A missing value and an empty
+    one are the same in such a file, and both are NULL here. The schema is explicit (all
+    strings) so nothing is inferred; typing and rejection happen in :func:`parse_log`.
     """
-    return spark.read.schema(RAW_SCHEMA).option("header", "false").csv(path)
+    rows = (spark.read.schema(RAW_SCHEMA).option("header", "false").option("multiLine", "true")
+            .option("escape", '"').option("lineSep", "\n").csv(path))
+    return rows.select(*[F.nullif(F.col(f), F.lit("")).alias(f) for f in RAW_FIELDS])
 
 
 def parse_log(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -3,10 +3,22 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where its path does not exist. Other errors stay errors."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder.rstrip("/"), f"{name}.parquet")
 

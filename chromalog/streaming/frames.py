@@ -8,13 +8,14 @@ with overwrite so a batch replayed after a restart replaces its own output.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chromalog.sources.frames import decode_reading_frames
-from chromalog.sources.tables import stream_table
+from chromalog.sources.tables import if_there, stream_table
 
 DECODED = ["frame_id", "device_id", "received_at", "ambient", "R", "G", "B", "total", "reason"]
 
@@ -50,13 +51,6 @@ def decode_frames_stream(source: DataFrame, readings: str, rejects: str, checkpo
 
 def read_decoded(spark: SparkSession, readings: str, rejects: str) -> DataFrame:
     """All decoded frames written so far: good readings and rejects."""
-    parts = []
-    for path in (readings, rejects):
-        try:
-            parts.append(spark.read.parquet(path).select(*DECODED))
-        except Exception:
-            continue
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One side doesn't exist yet where nothing has landed.
+    parts = [if_there(lambda path=path: spark.read.parquet(path).select(*DECODED)) for path in (readings, rejects)]
+    return reduce(DataFrame.unionByName, [p for p in parts if p is not None])

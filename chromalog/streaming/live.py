@@ -21,14 +21,13 @@ import posixpath
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chromalog.operators.live import STATS_COLUMNS
-from chromalog.sources.tables import stream_table
+from chromalog.sources.tables import if_there, stream_table
 
 KEY = ["measurement_id", "sample_index"]
 LIVE_COLUMNS = ["device_id", "measurement_id", "sample_index", "event_time", "arrival_time",
@@ -53,10 +52,7 @@ def live_source(spark: SparkSession, folder: str, name: str = "live_readings",
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return if_there(lambda: spark.read.parquet(path))
 
 
 # --- ingest ----------------------------------------------------------------------

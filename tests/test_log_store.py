@@ -50,10 +50,20 @@ def test_interrupted_build_is_repeated(spark, tmp_path):
         raise RuntimeError("lost")
 
     with pytest.raises(RuntimeError):
-        log_store._refresh(spark, path, "a", broken, by, False)
-    log_store._refresh(spark, path, "a", lambda: m.readings(spark, folder), by, False)
-    log_store._refresh(spark, path, "a", broken, by, False)
-    assert spark.read.parquet(path).count() == 1
+        log_store._built(spark, path, "a", broken, by, False)
+    stored = log_store._built(spark, path, "a", lambda: m.readings(spark, folder), by, False)
+    assert log_store._built(spark, path, "a", broken, by, False) == stored
+    assert spark.read.parquet(stored).count() == 1
+
+
+def test_results_opened_before_a_rebuild_still_read(spark, tmp_path):
+    folder, log = str(tmp_path), str(tmp_path / "sensor_log.parquet")
+    spark.createDataFrame([row(1, 0), row(1, 1)], TEXT).write.parquet(log)
+    before = [m.reading_features(spark, folder), m.batch_features(spark, folder)]
+    spark.createDataFrame([row(2, 0)], TEXT).write.mode("append").parquet(log)
+    after = [m.ingest_sensor_log(spark, folder), m.summarise_batches(spark, folder)]
+    assert [df.count() for df in before] == [2, 1]
+    assert [df.count() for df in after] == [3, 2]
 
 
 def test_new_rules_and_rebuilds_parse_again(spark, tmp_path, monkeypatch):
@@ -70,12 +80,20 @@ def test_new_rules_and_rebuilds_parse_again(spark, tmp_path, monkeypatch):
 
 
 def test_log_as_csv(spark, tmp_path):
-    rows = spark.createDataFrame([row(1, 0), row(1, 1, "dark, blue"), row(2, 0, None), row(2, 1, r="")], TEXT)
-    rows.write.parquet(str(tmp_path / "a" / "sensor_log.parquet"))
-    rows.repartition(2).write.csv(str(tmp_path / "b" / "sensor_log.csv"))
-    for job in (m.ingest_sensor_log, m.summarise_batches):
+    """Records as the capture program writes them: quotes only where a field needs them."""
+    labels = ["dark, blue", None, 'say "red"', '"', "two\nlines", "two\r\nlines", " a\r", 'a",\n"b', "\n", "plain"]
+    rows = [row(1, 0), row(1, 0), row(2, 1, r=""), *(row(1, i, x) for i, x in enumerate(labels, 2)), tuple(RAW_FIELDS)]
+    spark.createDataFrame(rows, TEXT).write.parquet(str(tmp_path / "a" / "sensor_log.parquet"))
+    quoted = lambda x: '"' + x.replace('"', '""') + '"' if set(x or "") & set(',"\r\n') else x or ""
+    (tmp_path / "b" / "sensor_log.csv").mkdir(parents=True)
+    for k in range(3):  # the last file repeats records of the others
+        part = "".join(",".join(map(quoted, r)) + "\n" for r in (rows[k::2] if k < 2 else rows[3:9]))
+        (tmp_path / "b" / "sensor_log.csv" / f"{k}.csv").write_bytes(part.encode())
+    for job in (m.ingest_sensor_log, m.ingest_sensor_log, m.summarise_batches):
         parquet, csv = (sorted(map(str, job(spark, str(tmp_path / d)).collect())) for d in "ab")
         assert parquet == csv and parquet
+    reasons = [sorted(r.reason for r in m.quarantine_sensor_log(spark, str(tmp_path / d)).collect()) for d in "ab"]
+    assert reasons[0] == reasons[1] == ["header", "missing_label", "missing_label", "missing_value"]
 
 
 def test_export_keeps_odd_labels(spark, tmp_path):
