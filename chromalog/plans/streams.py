@@ -3,8 +3,9 @@
 Each job starts a Structured Streaming query with a checkpoint below the shared
 output folder, processes every file available now, stops, and returns the
 final table.  Measurement summaries that still wait for an event-time time-out
-when the input ends are drained (see ``streaming.live.drain_open``).  Running a job again resumes from its checkpoint: files already
-processed are not read again and no row is written twice.
+when the input ends are drained (see ``streaming.live.drain_open``).  Running a job
+again resumes from its checkpoint: files already processed are not read again, no
+row is written twice, and only measurements with new readings are summarised.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from chromalog.plans.log_store import folder_tag
 from chromalog.plans.scoring import CASCADE_COLOUR, CASCADE_DISTANCE, LIVE_NAMES, models_of
 from chromalog.plans.training import load_recipe_bundle
 from chromalog.session import output_path
-from chromalog.sources.tables import read_table
 from chromalog.streaming import frames as sf
 from chromalog.streaming import live as sl
 
@@ -41,11 +41,14 @@ def stream_ingest_live(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _emissions(spark: SparkSession, folder: str, name: str, transform=None) -> DataFrame:
+    """Latest summary of each measurement, corrected for readings that landed too late for the stream."""
+    stream_ingest_live(spark, folder)
     path, checkpoint = _paths(spark, folder, name)
+    table, corrections = _paths(spark, folder, "live_readings")[0], _paths(spark, folder, f"{name}_corrections")[1]
     source = sl.live_source(spark, folder)
-    sl.write_emissions(sl.measurement_emissions(source), path, checkpoint,
-                       transform).awaitTermination()
-    sl.drain_open(spark, read_table(spark, folder, "live_readings"), path, transform)
+    sl.write_emissions(sl.measurement_emissions(source), path, checkpoint, transform).awaitTermination()
+    sl.write_corrections(spark, table, path, corrections, transform).awaitTermination()
+    sl.drain_open(spark, table, path, transform)
     return sl.latest_emissions(spark, path)
 
 

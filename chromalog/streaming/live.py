@@ -9,6 +9,8 @@
   the full count arrived, again when late readings change it, and on an
   event-time time-out for measurements that never complete.  State per key is
   bounded by the readings of one measurement and is removed on time-out.
+* :func:`write_corrections` follows the ingested table and summarises a measurement
+  again when readings of it land after its state is gone.
 * Sinks write each micro-batch under its batch id with overwrite, so a replayed
   batch replaces its own output; the final table keeps the latest emission per
   measurement.
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import math
 import posixpath
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -26,13 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from chromalog.operators.live import STATS_COLUMNS
+from chromalog.operators.live import STATS_COLUMNS, measurement_stats
 from chromalog.sources.tables import if_there, stream_table
 
 KEY = ["measurement_id", "sample_index"]
 LIVE_COLUMNS = ["device_id", "measurement_id", "sample_index", "event_time", "arrival_time",
                 "current_uA", "ambient", "R", "G", "B"]
 FULL_COUNT = 25
+#: How far readings may be behind the newest one and still reach their measurement's state, and
+#: how long a measurement that isn't complete waits for more.
+LATENESS, TIMEOUT = timedelta(hours=3), timedelta(minutes=10)
 CHANNELS = ["ambient", "R", "G", "B"]
 
 STATS_SCHEMA = ("measurement_id bigint, device_id string, first_event_time timestamp, n bigint, "
@@ -171,13 +177,12 @@ def _updater(full_count: int, timeout_ms: int):
     return update
 
 
-def measurement_emissions(source: DataFrame, watermark: str = "3 hours",
-                          timeout_ms: int = 10 * 60 * 1000,
+def measurement_emissions(source: DataFrame, lateness: timedelta = LATENESS, timeout: timedelta = TIMEOUT,
                           full_count: int = FULL_COUNT) -> DataFrame:
     """Streaming summaries of live measurements (update mode; see module doc)."""
-    keyed = source.withWatermark("event_time", watermark)
+    keyed = source.withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
     return keyed.groupBy("measurement_id").applyInPandasWithState(
-        _updater(full_count, timeout_ms), STATS_SCHEMA, STATE_SCHEMA, "update",
+        _updater(full_count, int(timeout.total_seconds() * 1000)), STATS_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout)
 
 
@@ -205,23 +210,53 @@ def latest_emissions(spark: SparkSession, path: str, key: str = "measurement_id"
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
 
 
-def drain_open(spark: SparkSession, landed: DataFrame, path: str, transform=None) -> None:
-    """End-of-input repair of a bounded run: summarise measurements the stream left short.
+def _write_summaries(stored: DataFrame, touched: DataFrame, path: str, name: int, transform=None) -> None:
+    """Summaries of the touched measurements from all their stored readings, under a batch id of their own.
 
-    When the input stops, the watermark stops too, so the last measurements wait
-    for a time-out that no later reading will trigger.  Their summaries are
-    computed from all landed readings by the same operator and written under
-    batch id -1.  So are those of measurements with readings that landed behind the
-    watermark, which the stream drops however few or many they are.
+    ``touched`` has measurement_id and day. The readings of a measurement are taken within
+    minutes, so only those days and their neighbours are read.
     """
-    from chromalog.operators.live import measurement_stats
-    stats = measurement_stats(landed)
-    emitted = _table(spark, path)
-    if emitted is not None:
-        streamed = emitted.filter("batch_id >= 0").groupBy("measurement_id").agg(
-            F.max("n").alias("_streamed"))
-        stats = (stats.join(streamed, "measurement_id", "left")
-                 .filter("n > coalesce(_streamed, 0)").drop("_streamed"))
-    out = transform(stats) if transform else stats
-    (out.withColumn("batch_id", F.lit(-1)).write.mode("overwrite")
-     .parquet(posixpath.join(path, "batch_id=-1")))
+    days = {d.day + timedelta(days=k) for d in touched.select("day").distinct().collect() if d.day for k in (-1, 0, 1)}
+    if days:
+        rows = stored.filter(F.col("day").isin(sorted(days))).join(touched.select("measurement_id").distinct(), "measurement_id", "left_semi")
+        stats = measurement_stats(rows.select(*LIVE_COLUMNS))
+        out = transform(stats) if transform else stats
+        out.withColumn("batch_id", F.lit(name)).write.mode("overwrite").parquet(posixpath.join(path, f"batch_id={name}"))
+
+
+def _newest(stored: DataFrame) -> datetime:
+    """Latest event time of the ingested readings, which only the last day is read for."""
+    last = stored.agg(F.max("day")).first()[0]
+    return stored.filter(F.col("day") == last).agg(F.max("event_time")).first()[0]
+
+
+def write_corrections(spark: SparkSession, table: str, path: str, checkpoint: str, transform=None,
+                      available_now: bool = True) -> StreamingQuery:
+    """Follow the ingested table and summarise measurements again when readings land too late.
+
+    :func:`measurement_emissions` drops readings that are more than LATENESS behind the newest,
+    since their state is gone. The ingested table still has the others of their measurement, so
+    those measurements alone are summarised from it, without a pass over the rest.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = batch.sparkSession.read.parquet(table)
+        late = batch.filter(F.col("event_time") < F.lit(_newest(stored)) - F.lit(LATENESS))
+        _write_summaries(stored, late.select("measurement_id", "day"), path, -2 - batch_id, transform)
+
+    landed = spark.readStream.schema(spark.read.parquet(table).schema).parquet(table)
+    writer = landed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def drain_open(spark: SparkSession, table: str, path: str, transform=None) -> None:
+    """Summaries of the measurements that still wait when a bounded run ends.
+
+    When the input stops, the watermark stops too, so the last measurements wait for a time-out
+    that no later reading will trigger. They are summarised from the ingested table under batch
+    id -1; where the stream has a summary with as many readings, that one stays.
+    """
+    stored = spark.read.parquet(table)
+    waiting = stored.filter(F.col("event_time") >= F.lit(_newest(stored)) - F.lit(LATENESS + TIMEOUT))
+    _write_summaries(stored, waiting.select("measurement_id", "day"), path, -1, transform)

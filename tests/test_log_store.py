@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chromalog.plans import devices, log_store
+from chromalog.plans import batch_store, devices, log_store
 from chromalog.plans import measurements as m
 from chromalog.schema import RAW_FIELDS
 from chromalog.session import output_path
@@ -121,3 +121,13 @@ def test_unusable_input_is_listed(spark, odd_dir, small_dir):
         whole = devices.readings_from_bursts(spark, folder).count()
         ids = devices.burst_means(spark, folder).select("reading_id").distinct().count()
         assert read("bursts").count() == ids - whole
+
+
+def test_repeated_merges_leave_the_store_as_it_is(spark, tmp_path):
+    store, rows = str(tmp_path), [row(1, 0), row(1, 1), row(2, 0)]
+    lost = tuple(None if f == "session_id" else v for f, v in zip(RAW_FIELDS, row(1, 5)))
+    load = spark.createDataFrame([*rows, lost, lost], TEXT)
+    for _ in range(3):
+        batch_store.merge_log(spark, load, store)
+        assert spark.read.parquet(f"{store}/readings").count() == 4
+    assert sorted((r.session_id, r.n) for r in batch_store.read_batches(spark, store).collect()) == [(1, 2), (2, 1)]

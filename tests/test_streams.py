@@ -91,6 +91,10 @@ def test_readings_that_land_days_later_count(spark, tmp_path):
     for k, part in enumerate([[r for r in rows if r not in half], later, half + half[:2]]):
         _land(spark, part, folder, f"part{k}")
         got = streams.stream_batch_stats(spark, folder).toPandas()
+    # The late readings changed one measurement; the rest was not summarised again.
+    path = streams._paths(spark, folder, "measurement_stats")[0]
+    last = spark.read.parquet(path).groupBy().agg(F.min("batch_id")).first()[0]
+    assert [r.measurement_id for r in spark.read.parquet(path).filter(F.col("batch_id") == last).collect()] == [2]
     want = lv.measurement_stats(spark.read.parquet(f"{folder}/live_readings.parquet").distinct())
     assert dict(zip(got["measurement_id"], got["n"]))[2] == 10
     assert_same_rows(got, want.select(*lv.STATS_COLUMNS).toPandas())
