@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,28 +59,33 @@ def place(histogram: dict[int, int], most: int) -> np.ndarray:
     return np.array(sorted(slots), np.int64).reshape(-1, 5)
 
 
+@cache
+def encoder(tokenizer: str) -> tuple:
+    """The tokenizer and the words it has encoded, kept for all tasks that a Python worker runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer), Memory()
+
+
 def pieces(texts: DataFrame, tokenizer: str, most: int, end_id: int) -> DataFrame:
     """Every piece: its document, start, length, checksum of its ids, and number in its batch."""
-    state: dict = {}
+    state = {"batches": 0}
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not state:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-            from tokenizers import Tokenizer
-
-            state.update(tokenizer=Tokenizer.from_file(tokenizer), memory=Memory(), batches=0)
+        library, memory = encoder(tokenizer)
         texts = texts_of(batch.column("text"))
         words = words_of(texts, fold=False)  # the tokenizer drops white space, and no token crosses it
         keys, one, which = np.unique(words.hash, return_index=True, return_inverse=True)
 
         def encode(new: np.ndarray) -> np.ndarray:
             raw = texts.data.tobytes()
-            found = state["tokenizer"].encode_batch_fast([raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[one[new]].tolist(), words.end[one[new]].tolist(), strict=True)], add_special_tokens=False)
+            found = library.encode_batch_fast([raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[one[new]].tolist(), words.end[one[new]].tolist(), strict=True)], add_special_tokens=False)
             out = np.empty(len(new), object)
             out[:] = [np.array(x.ids, np.uint32).tobytes() for x in found]
             return out
 
-        known = state["memory"].look_up(keys, encode)
+        known = memory.look_up(keys, encode)
         size = np.array([len(x) // 4 for x in known], np.int64)
         ids = np.frombuffer(b"".join(known), np.uint32)
         before = np.cumsum(size) - size
