@@ -15,7 +15,7 @@ import pytest
 from chromalog.session import build_session, ensure_checkpoint_dir
 
 PROJECT_TABLES = ["sensor_log", "capture_batches", "reading_frames", "waveform_frames",
-                  "adc_samples", "adc_dumps", "live_readings", "calibration_sets", "model_scores"]
+                  "adc_samples", "adc_dumps", "live_readings", "calibration_sets", "model_scores", "live_labels"]
 
 
 def data_dir() -> str:
