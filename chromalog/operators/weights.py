@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from chromalog.operators.quantiles import approx_quantiles, exact_quantiles
 from chromalog.session import materialize
-from chromalog.schema import BATCH_KEY
 
 THRESHOLD_QUANTILE = 0.7
 # (k, floor) pairs the training presets use.
@@ -70,7 +69,3 @@ def weight_summary(weighted: DataFrame, column: str = "weight") -> DataFrame:
     return quart.select(F.col("n").cast("bigint").alias("n"), moments["mean"].alias("mean"),
                         moments["std"].alias("std"), moments["min"].alias("min"),
                         "q25", "q50", "q75", moments["max"].alias("max"))
-
-
-def weighted_batches_columns() -> list[str]:
-    return BATCH_KEY + ["u_sample", "weight"]
