@@ -116,12 +116,14 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
 
 def without_repeats(documents: DataFrame, removed: str = "removed_bytes") -> DataFrame:
     """All rows and columns, the text without its repeated passages, and how many bytes went."""
-    rows = documents.withColumn("row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    ranges = repeated_ranges(rows.withColumn("doc_id", F.col("doc_id").cast("long")))
-    names = documents.columns
+    names, own = documents.columns, [f"own_{i}" for i in range(len(documents.columns))]
+    doc_id, text = (own[names.index(c)] for c in ("doc_id", "text"))
+    # Own names for the caller's columns, so that none can clash with "row" and "ranges".
+    rows = documents.toDF(*own).withColumn("row", F.xxhash64(F.col(doc_id).cast("long"), text))
+    ranges = repeated_ranges(rows.select(F.col(doc_id).cast("long").alias("doc_id"), "row", F.col(text).alias("text")))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, n = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
+        texts, n = batch.column(text).to_pylist(), np.zeros(batch.num_rows, np.int64)
         for i, spans in enumerate(batch.column("ranges")):
             if not spans.is_valid:
                 continue
@@ -131,11 +133,11 @@ def without_repeats(documents: DataFrame, removed: str = "removed_bytes") -> Dat
                 n[i] += max(0, b - max(at, a))
                 at = max(at, b)
             texts[i] = b"".join([*kept, raw[at:]]).decode()
-        columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
+        columns = [pa.array(texts, pa.string()) if c == text else batch.column(c) for c in own]
         return pa.RecordBatch.from_arrays([*columns, pa.array(n)], [*names, removed])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return map_texts(rows.join(settled(ranges), "row", "left").select(*names, "ranges"), cut, f"{fields}, `{removed}` long")
+    return map_texts(rows.join(settled(ranges), "row", "left").select(*own, "ranges"), cut, f"{fields}, `{removed}` long", text=text)
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

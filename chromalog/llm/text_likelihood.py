@@ -344,14 +344,17 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         keys, heads = grams(part, each_alone(words, some))
         spelled = np.add.reduceat(trie.value.score(keys), heads[:-1])[same] if len(some) else np.empty(0)
         end = trie.value.score(np.array([int.from_bytes(bytes([END] * (ORDER + 1)))], np.uint64))[0]
-        likely = 10 ** np.maximum(np.insert(spelled, words.first[1:], end), -280)
-        likely = (one + new * likely) / (tokens + new)
-        likely = (two + AFTER_ONE * likely) / (after_one + AFTER_ONE)
-        likely = (three + AFTER_TWO * likely) / (after_two + AFTER_TWO)
+        spelled = np.insert(spelled, words.first[1:], end)
+        passed = [new / (tokens + new), AFTER_ONE / (after_one + AFTER_ONE), AFTER_TWO / (after_two + AFTER_TWO)]
+        likely = one / (tokens + new) + passed[0] * 10**spelled
+        likely = two / (after_one + AFTER_ONE) + passed[1] * likely
+        likely = three / (after_two + AFTER_TWO) + passed[2] * likely
+        # A long new word can be less likely than any float, so its logarithms are added instead.
+        logs = np.where(one > 0, np.log10(np.where(one > 0, likely, 1)), spelled + sum(map(np.log10, passed)))
         add = lambda x: np.add.reduceat(x, first[:-1])
         return pa.record_batch({
             "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": np.diff(first), "n_known": add((one > 0).astype(np.int64)), "train_tokens": np.full(len(first) - 1, tokens),
-            "base_score": add(np.log10((one + 0.1) / (tokens + 0.1 * (kinds + 1)))), "score": add(np.log10(likely)),
+            "base_score": add(np.log10((one + 0.1) / (tokens + 0.1 * (kinds + 1)))), "score": add(logs),
         })
 
     found = counts.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("found"))

@@ -20,10 +20,19 @@ from chromalog.session import output_path
 MIN_QUALITY = 0.3
 
 
+def unused(documents: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``documents`` has it."""
+    taken = {c.lower() for c in documents.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model accepts."""
     model = quality.learn(documents, read_table(spark, folder, "labels"))
-    return quality.with_quality(documents, model, "_quality").where(f"_quality >= {MIN_QUALITY}").select(documents.columns)
+    score = unused(documents, "score")
+    return quality.with_quality(documents, model, score).where(f"{score} >= {MIN_QUALITY}").drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +42,9 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 def remove_repeats(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Texts without passages that an earlier document holds; n_chars follows the text."""
-    return repeated_spans.without_repeats(documents, "_removed").selectExpr(
-        *("if(_removed > 0, char_length(text), n_chars) AS n_chars" if c == "n_chars" else f"`{c}`" for c in documents.columns)
+    removed = unused(documents, "removed")
+    return repeated_spans.without_repeats(documents, removed).selectExpr(
+        *(f"if({removed} > 0, char_length(text), n_chars) AS n_chars" if c == "n_chars" else f"`{c}`" for c in documents.columns)
     )
 
 
