@@ -51,8 +51,8 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 1 for i in range(1, 41)}, 90: 90, 95: 90, 100: 90}
 
 
-@pytest.mark.parametrize("n", [2, 5])
-def test_near_duplicates_are_those_of_all_pairs(documents, texts, n):
+@pytest.mark.parametrize(("n", "few"), [(2, 0), (5, near_duplicates.FEW)])
+def test_near_duplicates_are_those_of_all_pairs(documents, texts, n, few):
     sets = []
     for i, t in texts:
         w = words(t)
@@ -66,7 +66,7 @@ def test_near_duplicates_are_those_of_all_pairs(documents, texts, n):
                     root[i] = root[j] = min(root[i], root[j])
         if root == before:
             break
-    found = near_duplicates.near_duplicates(documents, near_duplicates.Likeness(words=n)).collect()
+    found = near_duplicates.near_duplicates(documents, near_duplicates.Likeness(words=n), few).collect()
     assert len(found) == len(texts)
     assert {r.doc_id: r.component_id for r in found} == root
     assert sorted(r.n_shingles for r in found) == sorted(len(s) for _, s in sets)
@@ -120,6 +120,23 @@ def test_copies_that_begin_inside_a_sentence_go(spark, mark):
         assert gone <= shared[i] and (len(gone) >= repeated_spans.RUN_WORDS if i % 2 else not gone)
 
 
+def test_columns_of_any_name_are_kept(spark):
+    rng = random.Random(3)
+    passage = some_text(rng, 90)
+    rows = [(k, f"{passage} {k}", k + 10, f"r{k}", k + 0.5) for k in range(3)]
+    found = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id int, text string, row long, ranges string, own_0 double"))
+    assert found.columns == ["doc_id", "text", "row", "ranges", "own_0", "removed_bytes"]
+    assert sorted((r.doc_id, r.row, r.ranges, r.own_0) for r in found.collect()) == [(k, *rest) for k, _, *rest in rows]
+
+
+def test_longer_new_words_are_less_likely(spark):
+    rng = random.Random(7)
+    letters = "".join(rng.choice("abcdefghij") for _ in range(5000))
+    rows = [(0, "some words to learn from", 1, "b", None), *((n, letters[:n], 1, "b", None) for n in (10, 1000, 5000))]
+    found = {r.doc_id: r.score for r in text_likelihood.score_texts(spark.createDataFrame(rows, SCHEMA), F.expr("doc_id = 0")).collect()}
+    assert found[10] > found[1000] > 4 * found[1000] > found[5000] > -np.inf
+
+
 def test_leaks_and_edited_leaks_are_found(spark):
     rng = random.Random(2)
     noun = lambda: "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(4))
