@@ -131,3 +131,13 @@ def test_repeated_merges_leave_the_store_as_it_is(spark, tmp_path):
         batch_store.merge_log(spark, load, store)
         assert spark.read.parquet(f"{store}/readings").count() == 4
     assert sorted((r.session_id, r.n) for r in batch_store.read_batches(spark, store).collect()) == [(1, 2), (2, 1)]
+
+
+def test_files_of_a_store_do_not_grow_with_the_sessions(spark, tmp_path):
+    store, sessions = str(tmp_path), 3 * batch_store.PARTS
+    load = spark.createDataFrame([row(s, i) for i in range(2) for s in range(sessions)], TEXT).repartition(4)
+    for _ in range(2):
+        batch_store.merge_log(spark, load, store)
+    assert batch_store.read_batches(spark, store).count() == sessions
+    for table in ("readings", "batches"):
+        assert len(spark.read.parquet(f"{store}/{table}").inputFiles()) <= batch_store.PARTS
