@@ -141,3 +141,10 @@ def test_files_of_a_store_do_not_grow_with_the_sessions(spark, tmp_path):
     assert batch_store.read_batches(spark, store).count() == sessions
     for table in ("readings", "batches"):
         assert len(spark.read.parquet(f"{store}/{table}").inputFiles()) <= batch_store.PARTS
+
+
+def test_export_writes_one_file_for_a_small_session(spark, tmp_path):
+    rows = spark.createDataFrame([row(s, i) for i in range(20) for s in (1, 2)], TEXT)
+    path = str(tmp_path / "log")
+    sl.export_readings_csv(sl.clean_readings(rows).repartition(4), path)
+    assert len(sl.read_exported_csv(spark, path).inputFiles()) == 2
