@@ -121,3 +121,7 @@ def test_models_follow_the_log(spark, tmp_path, monkeypatch):
     spark.range(5).write.mode("append").parquet(log)
     tr.load_recipe_bundle(spark, folder, "colour_plain")
     assert trained == ["colour_plain"] * 2 and tr.load_recipe_bundle(spark, folder, "colour_plain") != first
+
+
+def test_large_fits_take_larger_partitions():
+    assert [tr.fit_parts(n) for n in (10, 50_000, 7_000_000, 50_000_000)] == [1, 3, 32, 101]
