@@ -64,6 +64,24 @@ def test_exact_quantiles_with_a_run_of_one_value(spark):
     assert sum(sizes) == 4000 and len(sizes) > 1 and max(sizes) < 4000
 
 
+def test_exact_quantiles_move_few_rows(spark):
+    # Large enough for the sketch: ties, a skewed spread, infinity, NaN (the largest of all) and a NULL group.
+    x = np.random.default_rng(3).lognormal(8, 1, 60_000).round()
+    x[:9000], x[9000:9010], x[9010:9015] = 16383.0, np.inf, np.nan
+    df = spark.createDataFrame([(None if i % 3 == 0 else "g", float(v)) for i, v in enumerate(x)], "g string, v double").repartition(8)
+    probs = [0.0, 0.25, 0.5, 0.9, 0.999]
+    result = exact_quantiles(df, "v", probs, ["g"])
+    for r in result.collect():
+        values = np.sort(x[::3] if r.g is None else np.delete(x, np.s_[::3]))
+        assert r.n == len(values)
+        for i, p in enumerate(probs):
+            k, rest = divmod(p * (len(values) - 1), 1)
+            low, high = values[int(k)], values[min(int(k) + 1, len(values) - 1)]
+            assert r[f"q{i}"] == pytest.approx(low + rest * (high - low), nan_ok=True)
+    # Only values near a quantile are ranked, not the whole column.
+    assert "rangepartitioning" not in result._jdf.queryExecution().toString()
+
+
 def test_global_quantile_and_sketch(spark):
     df, rows = _skewed(spark)
     values = np.array([v for _, v in rows if v is not None])
