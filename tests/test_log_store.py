@@ -148,3 +148,12 @@ def test_export_writes_one_file_for_a_small_session(spark, tmp_path):
     path = str(tmp_path / "log")
     sl.export_readings_csv(sl.clean_readings(rows).repartition(4), path)
     assert len(sl.read_exported_csv(spark, path).inputFiles()) == 2
+
+
+def test_each_number_of_the_log_is_matched_once(spark):
+    # A made-up log row.
+    rows = spark.createDataFrame([("1.5", "1", "2", "75", "red", "20", "3.0", "1", " 2", "3e0", "inf", "")], sl.RAW_SCHEMA)
+    parsed = sl.parse_log(rows)
+    assert parsed.select("session_id", "sample_index", "R", "G", "B", "total", "reason").first()[:] == (1, 3, 2.0, 3.0, None, None, "missing_value")
+    numbers = [f for f in sl.RAW_FIELDS if f not in ("target_id", "total")]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == len(numbers)
