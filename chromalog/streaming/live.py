@@ -36,6 +36,8 @@ KEY = ["measurement_id", "sample_index"]
 LIVE_COLUMNS = ["device_id", "measurement_id", "sample_index", "event_time", "arrival_time",
                 "current_uA", "ambient", "R", "G", "B"]
 FULL_COUNT = 25
+#: Readings of one day that a task writes in a micro-batch, on average.
+ROWS_PER_FILE = 500_000
 #: How far readings may be behind the newest one and still reach their measurement's state, and
 #: how long a measurement that isn't complete waits for more.
 LATENESS, TIMEOUT = timedelta(hours=3), timedelta(minutes=10)
@@ -68,15 +70,18 @@ def _append_new_readings(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.dropDuplicates(KEY).withColumn("day", F.to_date("event_time"))
+        sizes = batch.groupBy(F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()
         existing = _table(spark, table)
         if existing is not None:
             # Only the day partitions this micro-batch touches are read: the list
             # holds one value per distinct event day in the batch, so the scan of
             # the table prunes to them instead of growing with everything ingested.
-            days = [r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()
-                    if r[0] is not None]
+            days = [r.day for r in sizes if r.day is not None]
             seen = existing.filter(F.col("day").isin(days)).select("day", *KEY)
             rows = rows.join(seen, ["day", *KEY], "left_anti")
+        # Each day is written by one task, or a few if it is large, and not by every task.
+        parts = 1 + max((r.n for r in sizes), default=0) // ROWS_PER_FILE
+        rows = rows.repartition("day", F.pmod(F.xxhash64(*KEY), F.lit(parts)))
         rows.write.mode("append").partitionBy("day").parquet(table)
     return write
 
@@ -100,7 +105,7 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 def _summary(key: int, st: dict) -> pd.DataFrame:
     n = len(st["sample_index"])
     row = {"measurement_id": key, "device_id": st["device_id"],
-           "first_event_time": pd.to_datetime(min(st["event_us"]), unit="us", utc=True),
+           "first_event_time": pd.Timestamp(min(st["event_us"]), unit="us"),
            "n": n}
     currents = [c for c in st["current_uA"] if c is not None and not math.isnan(c)]
     row["current_uA"] = max(currents) if currents else None
@@ -113,9 +118,7 @@ def _summary(key: int, st: dict) -> pd.DataFrame:
         row[f"u_{c}"] = row[f"{c}_std"] / math.sqrt(n)
     row["u_total"] = math.sqrt(row["u_R"] ** 2 + row["u_G"] ** 2 + row["u_B"] ** 2)
     row["status"] = "invalid" if row["total_mean"] <= 0 else "ok"
-    out = pd.DataFrame([row], columns=STATS_COLUMNS)
-    out["first_event_time"] = out["first_event_time"].dt.tz_convert(None)
-    return out
+    return pd.DataFrame({c: [row[c]] for c in STATS_COLUMNS})
 
 
 def _unseen(pdfs, seen: list[int]) -> pd.DataFrame:
@@ -180,7 +183,8 @@ def _updater(full_count: int, timeout_ms: int):
 def measurement_emissions(source: DataFrame, lateness: timedelta = LATENESS, timeout: timedelta = TIMEOUT,
                           full_count: int = FULL_COUNT) -> DataFrame:
     """Streaming summaries of live measurements (update mode; see module doc)."""
-    keyed = source.withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
+    # Every column is converted anew for each measurement, so those that no summary uses are left out.
+    keyed = source.drop("arrival_time").withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
     return keyed.groupBy("measurement_id").applyInPandasWithState(
         _updater(full_count, int(timeout.total_seconds() * 1000)), STATS_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout)

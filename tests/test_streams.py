@@ -38,6 +38,18 @@ def _land(spark, rows, folder, name):
         f"{folder}/live_readings.parquet")
 
 
+def test_each_day_of_live_readings_is_one_file_for_a_load(spark, tmp_path):
+    # Made-up readings of three days, dealt to several tasks.
+    rows = [("bench-01", m, t, t, i, 8000.0, 1.0, 2.0, 3.0, 4.0)
+            for m in range(30) for i in range(5) for t in [dt.datetime(2026, 3, 1 + m % 3, 12, m, i)]]
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "ingested")
+    _land(spark, rows, landing, "a")
+    sl.ingest_live(sl.live_source(spark, landing), table, str(tmp_path / "cp")).awaitTermination()
+    stored = spark.read.parquet(table)
+    assert stored.count() == len(rows)
+    assert len(stored.inputFiles()) == 3
+
+
 def test_live_stream_matches_batch_across_files_and_restart(spark, tmp_path):
     rows = _rows()
     first, second = rows[:20], rows[20:]
