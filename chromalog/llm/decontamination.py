@@ -125,6 +125,19 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def hopeful(low: np.ndarray, high: np.ndarray, weight: np.ndarray, reach: np.ndarray, shortest: float) -> np.ndarray:
+    """Windows that could reach MIN_COSINE with an item of a space; only these are folded into it.
+
+    Windows are ranges of known words; ``weight`` and ``reach`` are running sums over these. A word's
+    reach is its part in the product with the item that it speaks for most, so no item has more.
+    """
+    squared, most = weight[high] - weight[low], reach[high] - reach[low]
+    # A window lighter than this is too short of an item's telling words.
+    heavy = squared >= (0.7 * MIN_COSINE * shortest) ** 2
+    # The last thousandth is for rounding.
+    return np.flatnonzero(heavy & (most >= 0.999 * MIN_COSINE * np.minimum(np.sqrt(squared), shortest)))
+
+
 def matches(texts: Texts, terms: np.ndarray, idf: np.ndarray, spaces: list, items: dict[int, tuple[list[int], int, bool]]) -> list[tuple[int, int, float, float]]:
     """(text, item, cosine, share of the item in common) of all leaked items, once per text."""
     words = words_of(texts)
@@ -141,8 +154,8 @@ def matches(texts: Texts, terms: np.ndarray, idf: np.ndarray, spaces: list, item
     for ids, own, basis, query, length in spaces:
         place = np.full(len(terms), -1)
         place[own] = np.arange(len(own))
-        # A window lighter than this is too short of an item's telling words to reach MIN_COSINE.
-        some = np.flatnonzero(weight[high] - weight[low] >= (0.7 * MIN_COSINE * length.min()) ** 2)
+        reach = np.append(np.maximum((basis @ query.T).max(axis=1), 0), 0)[place[at[hits]]]
+        some = hopeful(low, high, weight, np.concatenate([[0.0], np.cumsum(reach, dtype=float)]), length.min())
         for part in np.array_split(some, -(-len(some) // 2000) or 1):
             size = high[part] - low[part]
             if not size.sum():

@@ -137,6 +137,14 @@ def test_longer_new_words_are_less_likely(spark):
     assert found[10] > found[1000] > 4 * found[1000] > found[5000] > -np.inf
 
 
+def test_only_windows_within_reach_of_an_item_are_compared():
+    # Three windows of four words. The first has no word of the items, the second one, the third all.
+    low, high = np.array([0, 4, 8]), np.array([4, 8, 12])
+    weight = np.arange(13.0)
+    reach = np.concatenate([[0.0], np.cumsum([0, 0, 0, 0, 0.5, 0, 0, 0, 0.5, 0.5, 0.5, 0.5])])
+    assert decontamination.hopeful(low, high, weight, reach, 2.0).tolist() == [2]
+
+
 def test_leaks_and_edited_leaks_are_found(spark):
     rng = random.Random(2)
     noun = lambda: "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(4))
