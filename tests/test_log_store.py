@@ -157,3 +157,8 @@ def test_each_number_of_the_log_is_matched_once(spark):
     assert parsed.select("session_id", "sample_index", "R", "G", "B", "total", "reason").first()[:] == (1, 3, 2.0, 3.0, None, None, "missing_value")
     numbers = [f for f in sl.RAW_FIELDS if f not in ("target_id", "total")]
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == len(numbers)
+
+
+def test_a_longer_log_is_compared_in_more_parts():
+    assert log_store.parts_for(1_000, 24) == 24
+    assert log_store.parts_for(11_000_000, 24) >= 70
