@@ -43,7 +43,8 @@ def stream_ingest_live(spark: SparkSession, folder: str) -> DataFrame:
 def _emissions(spark: SparkSession, folder: str, name: str, transform=None) -> DataFrame:
     """Latest summary of each measurement, corrected for readings that landed too late for the stream."""
     stream_ingest_live(spark, folder)
-    path, checkpoint = _paths(spark, folder, name)
+    # The state of a checkpoint can't change its form, so this form has a checkpoint of its own.
+    path, checkpoint = _paths(spark, folder, name)[0], _paths(spark, folder, f"{name}_by_part")[1]
     table, corrections = _paths(spark, folder, "live_readings")[0], _paths(spark, folder, f"{name}_corrections")[1]
     source = sl.live_source(spark, folder)
     sl.write_emissions(sl.measurement_emissions(source), path, checkpoint, transform).awaitTermination()

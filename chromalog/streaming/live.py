@@ -4,11 +4,12 @@
   micro-batch drops copies within itself and anti-joins the table's partition
   of the same event day, so a copy delivered hours later, or a micro-batch
   replayed after a restart, adds nothing.  No unbounded state is kept.
-* :func:`measurement_emissions` keeps each measurement's distinct readings in
-  per-key state (``applyInPandasWithState``) and emits its summary as soon as
-  the full count arrived, again when late readings change it, and on an
-  event-time time-out for measurements that never complete.  State per key is
-  bounded by the readings of one measurement and is removed on time-out.
+* :func:`measurement_emissions` keeps the distinct readings of open measurements in
+  state (``applyInPandasWithState``) and emits a summary as soon as the full count
+  arrived, again when late readings change it, and on an event-time time-out for
+  measurements that never complete.  A call into Python costs much more than the
+  summary of one measurement, so each call handles a part of all measurements.
+  Readings leave the state when their measurement times out.
 * :func:`write_corrections` follows the ingested table and summarises a measurement
   again when readings of it land after its state is gone.
 * Sinks write each micro-batch under its batch id with overwrite, so a replayed
@@ -18,9 +19,9 @@
 
 from __future__ import annotations
 
-import math
 import posixpath
 from datetime import datetime, timedelta
+from io import BytesIO
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,9 @@ ROWS_PER_FILE = 500_000
 #: How far readings may be behind the newest one and still reach their measurement's state, and
 #: how long a measurement that isn't complete waits for more.
 LATENESS, TIMEOUT = timedelta(hours=3), timedelta(minutes=10)
+#: Parts that measurements are dealt to; the readings of a part are summarised together.
+#: A running stream's checkpoint depends on it.
+PARTS = 1_024
 CHANNELS = ["ambient", "R", "G", "B"]
 
 STATS_SCHEMA = ("measurement_id bigint, device_id string, first_event_time timestamp, n bigint, "
@@ -48,9 +52,8 @@ STATS_SCHEMA = ("measurement_id bigint, device_id string, first_event_time times
                 "B_mean double, total_mean double, ambient_std double, R_std double, "
                 "G_std double, B_std double, u_ambient double, u_R double, u_G double, "
                 "u_B double, u_total double, status string")
-STATE_SCHEMA = ("device_id string, sample_index array<bigint>, event_us array<bigint>, "
-                "current_uA array<double>, ambient array<double>, R array<double>, "
-                "G array<double>, B array<double>, emitted_n bigint")
+#: Readings of a part's open measurements as a Feather file, with how many of each measurement's were last summarised.
+STATE_SCHEMA = "readings binary"
 
 
 def live_source(spark: SparkSession, folder: str, name: str = "live_readings",
@@ -102,33 +105,22 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 # --- per-measurement summaries -----------------------------------------------------
 
 
-def _summary(key: int, st: dict) -> pd.DataFrame:
-    n = len(st["sample_index"])
-    row = {"measurement_id": key, "device_id": st["device_id"],
-           "first_event_time": pd.Timestamp(min(st["event_us"]), unit="us"),
-           "n": n}
-    currents = [c for c in st["current_uA"] if c is not None and not math.isnan(c)]
-    row["current_uA"] = max(currents) if currents else None
+def _summaries(readings: pd.DataFrame) -> pd.DataFrame:
+    """One row for each measurement of distinct readings."""
+    by = readings.groupby("measurement_id")
+    n = by.size()
+    out = {"n": n, "current_uA": by["current_uA"].max(),
+           "first_event_time": pd.to_datetime(by["event_us"].min(), unit="us"),
+           "device_id": readings.sort_values("device_id").groupby("measurement_id")["device_id"].first()}
     for c in CHANNELS:
-        values = np.asarray(st[c], dtype=float)
-        row[f"{c}_mean"] = float(values.mean())
-        row[f"{c}_std"] = float(values.std(ddof=1)) if n > 1 else 0.0
-    row["total_mean"] = row["R_mean"] + row["G_mean"] + row["B_mean"]
-    for c in CHANNELS:
-        row[f"u_{c}"] = row[f"{c}_std"] / math.sqrt(n)
-    row["u_total"] = math.sqrt(row["u_R"] ** 2 + row["u_G"] ** 2 + row["u_B"] ** 2)
-    row["status"] = "invalid" if row["total_mean"] <= 0 else "ok"
-    return pd.DataFrame({c: [row[c]] for c in STATS_COLUMNS})
-
-
-def _unseen(pdfs, seen: list[int]) -> pd.DataFrame:
-    """This key's new readings: first copy of each sample index not already in state."""
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame(columns=LIVE_COLUMNS)
-    new = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    new = new.drop_duplicates("sample_index")
-    return new[~new["sample_index"].isin(seen)]
+        out[f"{c}_mean"] = by[c].mean()
+        out[f"{c}_std"] = by[c].std().where(n > 1, 0.0)
+        out[f"u_{c}"] = out[f"{c}_std"] / np.sqrt(n)
+    out["total_mean"] = out["R_mean"] + out["G_mean"] + out["B_mean"]
+    out["u_total"] = np.sqrt(out["u_R"] ** 2 + out["u_G"] ** 2 + out["u_B"] ** 2)
+    stats = pd.DataFrame(out)
+    stats["status"] = np.where(stats["total_mean"] <= 0, "invalid", "ok")
+    return stats.reset_index()[STATS_COLUMNS]
 
 
 def _epoch_micros(times: pd.Series) -> pd.Series:
@@ -139,53 +131,43 @@ def _epoch_micros(times: pd.Series) -> pd.Series:
     return times.astype("datetime64[us]").astype("int64")
 
 
+def _arrived(readings: pd.DataFrame) -> pd.DataFrame:
+    """New readings as the state keeps them."""
+    kept = readings[["device_id", *KEY, *CHANNELS]].drop_duplicates(KEY)
+    return kept.assign(event_us=_epoch_micros(readings["event_time"]), current_uA=readings["current_uA"].astype(float), emitted_n=0)
+
+
 def _updater(full_count: int, timeout_ms: int):
     def update(key, pdfs, state):
-        mid = int(key[0])
-        if state.hasTimedOut:
-            st = dict(zip(["device_id", "sample_index", "event_us", "current_uA", *CHANNELS,
-                           "emitted_n"], state.get))
+        new = [] if state.hasTimedOut else [_arrived(p) for p in pdfs if len(p)]
+        kept = [pd.read_feather(BytesIO(state.get[0]))] if state.exists else []
+        # The first copy of a reading counts, so those in state come first.
+        rows = pd.concat([*kept, *new], ignore_index=True).drop_duplicates(KEY)
+        by = rows.groupby("measurement_id")
+        n, emitted = by["event_us"].transform("size"), by["emitted_n"].transform("max")
+        # A measurement times out once the watermark has passed its latest reading by ``timeout_ms``.
+        deadline, now = by["event_us"].transform("max") // 1000 + timeout_ms, state.getCurrentWatermarkMs()
+        over = (deadline < now) & ~rows["measurement_id"].isin({m for p in new for m in p["measurement_id"]})
+        emit = (n != emitted) & ((n >= full_count) | (emitted > 0) | over)
+        rows["emitted_n"] = emitted.where(~emit, n)
+        if over.all():
             state.remove()
-            if st["emitted_n"] != len(st["sample_index"]):
-                yield _summary(mid, st)
-            return
-        if state.exists:
-            st = dict(zip(["device_id", "sample_index", "event_us", "current_uA", *CHANNELS,
-                           "emitted_n"], state.get))
-            st = {k: (list(v) if isinstance(v, (list, tuple, np.ndarray)) else v)
-                  for k, v in st.items()}
         else:
-            st = {"device_id": None, "sample_index": [], "event_us": [], "current_uA": [],
-                  **{c: [] for c in CHANNELS}, "emitted_n": 0}
-        new = _unseen(pdfs, st["sample_index"])
-        if len(new):
-            st["sample_index"] += new["sample_index"].astype("int64").tolist()
-            st["event_us"] += _epoch_micros(new["event_time"]).tolist()
-            st["current_uA"] += [None if pd.isna(v) else float(v) for v in new["current_uA"]]
-            for c in CHANNELS:
-                st[c] += new[c].astype(float).tolist()
-            dev = new["device_id"].min()
-            st["device_id"] = dev if st["device_id"] is None else min(st["device_id"], dev)
-        n = len(st["sample_index"])
-        emit = (n >= full_count and st["emitted_n"] != n) or (0 < st["emitted_n"] != n)
-        if emit:
-            st["emitted_n"] = n
-        state.update((st["device_id"], st["sample_index"], st["event_us"], st["current_uA"],
-                      *[st[c] for c in CHANNELS], st["emitted_n"]))
-        # Time out after the watermark passes the latest reading by ``timeout_ms``.
-        deadline = max(st["event_us"]) // 1000 + timeout_ms
-        state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
-        if emit:
-            yield _summary(mid, st)
+            file = BytesIO()
+            rows[~over].reset_index(drop=True).to_feather(file, compression="zstd")
+            state.update((file.getvalue(),))
+            state.setTimeoutTimestamp(int(max(deadline[~over].min(), now + 1)))
+        if emit.any():
+            yield _summaries(rows[emit])
     return update
 
 
 def measurement_emissions(source: DataFrame, lateness: timedelta = LATENESS, timeout: timedelta = TIMEOUT,
                           full_count: int = FULL_COUNT) -> DataFrame:
     """Streaming summaries of live measurements (update mode; see module doc)."""
-    # Every column is converted anew for each measurement, so those that no summary uses are left out.
-    keyed = source.drop("arrival_time").withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
-    return keyed.groupBy("measurement_id").applyInPandasWithState(
+    part = F.pmod(F.xxhash64("measurement_id"), F.lit(PARTS))
+    keyed = source.drop("arrival_time").withColumn("part", part).withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
+    return keyed.groupBy("part").applyInPandasWithState(
         _updater(full_count, int(timeout.total_seconds() * 1000)), STATS_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout)
 
