@@ -110,3 +110,19 @@ def test_readings_that_land_days_later_count(spark, tmp_path):
     want = lv.measurement_stats(spark.read.parquet(f"{folder}/live_readings.parquet").distinct())
     assert dict(zip(got["measurement_id"], got["n"]))[2] == 10
     assert_same_rows(got, want.select(*lv.STATS_COLUMNS).toPandas())
+
+
+def test_measurements_wait_until_complete_or_timed_out(spark, tmp_path, monkeypatch):
+    # Made-up readings; all measurements share one part of the state.
+    monkeypatch.setattr(sl, "PARTS", 1)
+    rows, landing, sink = _rows(), str(tmp_path / "landing"), str(tmp_path / "stats")
+
+    def emitted(part):
+        _land(spark, part, landing, "a")
+        source = sl.live_source(spark, landing)
+        sl.write_emissions(sl.measurement_emissions(source), sink, str(tmp_path / "cp")).awaitTermination()
+        return sorted((r.measurement_id, r.n) for r in spark.read.parquet(sink).collect())
+
+    assert emitted(rows[:28]) == [(1, 25)]                       # measurement 2 has 3 of its readings
+    assert emitted(rows[28:42] + rows[:2]) == [(1, 25)]          # copies change nothing
+    assert emitted(rows[42:]) == [(1, 25), (2, 10), (3, 7), (4, 25)]
