@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from chromalog.plans import batch_store, devices, log_store
 from chromalog.plans import measurements as m
@@ -162,3 +163,14 @@ def test_each_number_of_the_log_is_matched_once(spark):
 def test_a_longer_log_is_compared_in_more_parts():
     assert log_store.parts_for(1_000, 24) == 24
     assert log_store.parts_for(11_000_000, 24) >= 70
+
+
+def test_log_rows_move_once_to_be_compared_and_stored(spark, monkeypatch):
+    monkeypatch.setattr(log_store, "ROWS_PER_PART", 20)
+    # Made-up log rows: one session is larger than a part, and each row is logged twice.
+    rows = [row(1, i) for i in range(90)] + [row(s, i) for s in (2, 3) for i in range(5)]
+    found = log_store.distinct_by_session(spark.createDataFrame(rows * 2, TEXT), 4)
+    assert {r.copies for r in found.collect()} == {2} and found.count() == len(rows)
+    assert found.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = {r.session_id: r.n for r in found.groupBy("session_id").agg(F.count_distinct(F.spark_partition_id()).alias("n")).collect()}
+    assert tasks["1"] > 1 and tasks["2"] == tasks["3"] == 1
