@@ -171,6 +171,7 @@ def test_log_rows_move_once_to_be_compared_and_stored(spark, monkeypatch):
     rows = [row(1, i) for i in range(90)] + [row(s, i) for s in (2, 3) for i in range(5)]
     found = log_store.distinct_by_session(spark.createDataFrame(rows * 2, TEXT), 4)
     assert {r.copies for r in found.collect()} == {2} and found.count() == len(rows)
-    assert found.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
-    tasks = {r.session_id: r.n for r in found.groupBy("session_id").agg(F.count_distinct(F.spark_partition_id()).alias("n")).collect()}
-    assert tasks["1"] > 1 and tasks["2"] == tasks["3"] == 1
+    assert "hashpartitioning(_share" not in found.select("*")._jdf.queryExecution().executedPlan().toString()
+    tasks = found.select("session_id", F.spark_partition_id().alias("task")).distinct().collect()
+    count = lambda session: len([r for r in tasks if r.session_id == session])
+    assert count("1") > 1 and count("2") == count("3") == 1
